@@ -180,14 +180,23 @@ def mart_product_quality(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     )
 
 
+# How each published mart is built from the star tables, in publishing order.
+MART_BUILDERS = {
+    "mart_sales_by_products": lambda s: mart_sales_by_products(s["fact_sales"], s["dim_product"]),
+    "mart_sales_by_customers": lambda s: mart_sales_by_customers(s["fact_sales"], s["dim_customer"]),
+    "mart_sales_by_time": lambda s: mart_sales_by_time(s["fact_sales"]),
+    "mart_sales_by_stores": lambda s: mart_sales_by_stores(s["fact_sales"], s["dim_store"]),
+    "mart_sales_by_suppliers": lambda s: mart_sales_by_suppliers(
+        s["fact_sales"], s["dim_supplier"], s["dim_product"]
+    ),
+    "mart_product_quality": lambda s: mart_product_quality(s["fact_sales"], s["dim_product"]),
+}
+
+
+def build_mart(star: dict[str, DataFrame], name: str) -> DataFrame:
+    return MART_BUILDERS[name](star)
+
+
 def build_marts(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The six published marts from the star tables, in publishing order."""
-    fact = star["fact_sales"]
-    return {
-        "mart_sales_by_products": mart_sales_by_products(fact, star["dim_product"]),
-        "mart_sales_by_customers": mart_sales_by_customers(fact, star["dim_customer"]),
-        "mart_sales_by_time": mart_sales_by_time(fact),
-        "mart_sales_by_stores": mart_sales_by_stores(fact, star["dim_store"]),
-        "mart_sales_by_suppliers": mart_sales_by_suppliers(fact, star["dim_supplier"], star["dim_product"]),
-        "mart_product_quality": mart_product_quality(fact, star["dim_product"]),
-    }
+    return {name: build(star) for name, build in MART_BUILDERS.items()}

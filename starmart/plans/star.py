@@ -150,16 +150,16 @@ def fact_sales(staging: DataFrame, null_safe: bool = True) -> DataFrame:
     )
 
 
-def build_star(staging: DataFrame) -> dict[str, DataFrame]:
+def build_star(staging: DataFrame, null_safe: bool = True) -> dict[str, DataFrame]:
     """All seven star tables, in write order."""
     out = {
         "dim_date": dim_date(staging),
         "dim_customer": dim_customer(staging),
         "dim_seller": dim_seller(staging),
         "dim_product": dim_product(staging),
-        "dim_store": dim_store(staging),
-        "dim_supplier": dim_supplier(staging),
-        "fact_sales": fact_sales(staging),
+        "dim_store": dim_store(staging, null_safe),
+        "dim_supplier": dim_supplier(staging, null_safe),
+        "fact_sales": fact_sales(staging, null_safe),
     }
     assert list(out) == list(S.STAR_TABLES)
     return out

@@ -14,7 +14,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,8 +117,26 @@ class Warehouse:
         if schema is not None:
             df = conform(df, schema)
         location = self._write_snapshot(df, table, sort_by)
+        return self.publish(table, df.schema, location, properties)
+
+    def snapshot_folder(self, table: str) -> str:
+        """A fresh folder for the next version of `table`; nothing reads it until published."""
+        return f"{self.folder(table)}/{_snapshot_id()}"
+
+    def publish(
+        self,
+        table: str,
+        schema: T.StructType,
+        location: str,
+        properties: dict[str, str] | None = None,
+    ) -> DataFrame:
+        """Point `table` (definition replaced by `schema`) at files already written to `location`.
+
+        Columns of the files that `schema` does not name are ignored by readers.
+        """
+        make_folder(self.spark, location)
         self.spark.sql(f"DROP TABLE IF EXISTS {_quote(self.name(table))}")
-        self._create(table, df.schema, location, dict(properties or {}))
+        self._create(table, schema, location, dict(properties or {}))
         return self.table(table)
 
     def ensure(self, table: str, schema: T.StructType, properties: dict[str, str] | None = None) -> bool:
@@ -186,5 +204,8 @@ def row_counts(spark: SparkSession, tables: Iterable[tuple[str, DataFrame]], nam
     return out
 
 
-def lit_or_null(value, dtype: str) -> Column:
-    return F.lit(value).cast(dtype)
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create `location` (and parents) on its file system when missing; an empty folder is an empty table."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
