@@ -42,7 +42,7 @@ def parse_date(text: Column) -> tuple[Column, Column]:
     def iso(y: Column, m: Column, d: Column) -> Column:
         return F.try_to_date(
             F.format_string("%04d-%02d-%02d", y.try_cast("int"), m.try_cast("int"), d.try_cast("int")),
-            F.lit("yyyy-MM-dd"),
+            "yyyy-MM-dd",
         )
 
     mdy = iso(
