@@ -36,20 +36,26 @@ def survivors(
     attributes: Mapping[str, str],
     date_col: str = "sale_date",
     id_col: str = "id",
+    keep_order: bool = False,
 ) -> DataFrame:
     """One row per non-NULL `key`, attributes copied unchanged from the surviving row.
 
-    `attributes` maps output name -> source column, in output order.
+    `attributes` maps output name -> source column, in output order. With `keep_order` the
+    surviving row's date and id follow as `date_col` and `id_col`, so a later batch can be
+    merged by running this same pick over the kept rows and the new ones.
     """
     fields = list(preference(date_col, id_col))
     for n, (_, src) in enumerate(attributes.items()):
         fields.append(F.col(src).isNull().alias(f"n{n}"))
         fields.append(F.col(src).alias(f"v{n}"))
+    # The raw date and id come last: rows equal in every field before them are equal in these.
+    fields += [F.col(date_col).alias("od"), F.col(id_col).alias("oi")]
     best = (
         rows.where(F.col(key).isNotNull())
         .groupBy(F.col(key).alias(key_alias))
         .agg(F.min(F.struct(*fields)).alias("best"))
     )
+    order = [F.col("best.od").alias(date_col), F.col("best.oi").alias(id_col)] if keep_order else []
     return best.select(
-        key_alias, *[F.col(f"best.v{n}").alias(out) for n, out in enumerate(attributes)]
+        key_alias, *[F.col(f"best.v{n}").alias(out) for n, out in enumerate(attributes)], *order
     )

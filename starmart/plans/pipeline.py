@@ -27,7 +27,7 @@ class MalformedRecordsError(RuntimeError):
     """A strict load met records that do not fit the staging layout; nothing was published."""
 
 
-def _load_rows(parsed: DataFrame) -> DataFrame:
+def load_rows(parsed: DataFrame) -> DataFrame:
     """Parsed records with their outcome; the raw text is kept only for malformed ones.
 
     The file name and record number stay beside the staging columns as the row's lineage.
@@ -49,7 +49,7 @@ def _write_load(records: DataFrame, warehouse: Warehouse, observation: Observati
     Returns the snapshot folder; `<folder>/outcome=loaded` holds the staging rows and
     `<folder>/outcome=quarantined` the malformed records. Nothing is published yet.
     """
-    rows = _load_rows(parse_export_records(records))
+    rows = load_rows(parse_export_records(records))
     if observation is not None:
         rows = rows.observe(
             observation,

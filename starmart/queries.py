@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schema as S
-from starmart.plans import checks, marts, pipeline, reports, star
+from starmart.plans import checks, incremental, marts, merges, pipeline, reports, star
+from starmart.sources.export_records import parse_export_records, well_formed
 from starmart.sources.inputs import read_export_records, read_manifest, read_staging
 from starmart.sources.warehouse import Warehouse
 
@@ -233,3 +234,71 @@ def marts_published_check(spark: SparkSession, folder: str) -> DataFrame:
 def csv_to_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Export files through staging and the star to the six marts; rows written per table."""
     return pipeline.csv_to_marts(read_export_records(spark, folder), new_warehouse(spark, "csv_to_marts"))
+
+
+# ---------------------------------------------------------------- incremental jobs
+
+
+def incremental_stage_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging after loading the delivered export files in two delivery waves plus a rerun.
+
+    Each run loads, in delivery order, the delivered files that no earlier run loaded; the
+    rerun finds nothing new. Returns the 50 staging columns of every well-formed record.
+    """
+    warehouse = new_warehouse(spark, "incremental_stage_append")
+    records, manifest = read_export_records(spark, folder), read_manifest(spark, folder)
+    staging = incremental.IncrementalStaging(warehouse)
+    for as_of in [*incremental.cutoff_times(spark, manifest, 2), None, None]:
+        staging.append(records, manifest, as_of=as_of)
+    return staging.staging()
+
+
+def fact_sales_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact of the staging table, then the fact rows of every export file appended once.
+
+    The files are appended twice; the second pass adds nothing.
+    """
+    fact = incremental.IncrementalFact(new_warehouse(spark, "fact_sales_append"))
+    fact.start(read_staging(spark, folder))
+    records = read_export_records(spark, folder)
+    fact.append_files(records)
+    fact.append_files(records)
+    return fact.read()
+
+
+def _new_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed staging rows of every export file: the batch the merge jobs take in."""
+    return well_formed(parse_export_records(read_export_records(spark, folder)))
+
+
+def _dimension_upsert(spark: SparkSession, folder: str, dimension: str) -> DataFrame:
+    state = merges.NaturalKeyDimension(new_warehouse(spark, f"{dimension}_upsert"), dimension)
+    state.build(read_staging(spark, folder))
+    batch = _new_batch(spark, folder)
+    state.upsert(batch)
+    state.upsert(batch)
+    return state.read()
+
+
+def dim_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension of the staging table with the export files' rows merged in (twice)."""
+    return _dimension_upsert(spark, folder, "dim_customer")
+
+
+def dim_product_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension of the staging table with the export files' rows merged in (twice)."""
+    return _dimension_upsert(spark, folder, "dim_product")
+
+
+def incremental_marts_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Six marts built from staging, then the export files merged in as one batch (twice).
+
+    Returns rows and revenue per mart after the merges.
+    """
+    state = merges.IncrementalMarts(new_warehouse(spark, "incremental_marts_refresh"))
+    state.build(read_staging(spark, folder))
+    records = read_export_records(spark, folder)
+    batch = well_formed(parse_export_records(records))
+    files = [r.file_name for r in records.select("file_name").distinct().collect()]
+    state.merge(records, batch, files)
+    return state.merge(records, batch, files)

@@ -23,8 +23,16 @@ from starmart.functions.parsing import parse_field
 FIELD_COUNT = len(S.STAGING.fields)
 
 # Spark's CSV reader maps both an unquoted empty field and "" to NULL unless `nullValue` is a
-# string that never occurs; with it, unquoted empty stays NULL and "" becomes ''.
-CSV_OPTIONS = {"nullValue": "\u0001", "escape": '"', "quote": '"', "mode": "PERMISSIVE"}
+# string that never occurs; with it, unquoted empty stays NULL and "" becomes ''. The parser
+# otherwise allocates a 1M-character read buffer for every record; records longer than the
+# smaller buffer are still read whole, in several chunks.
+CSV_OPTIONS = {
+    "nullValue": "\u0001",
+    "escape": '"',
+    "quote": '"',
+    "mode": "PERMISSIVE",
+    "inputBufferSize": "4096",
+}
 _TEXT_SCHEMA = ", ".join(f"`f{i}` STRING" for i in range(FIELD_COUNT))
 # A quoted field, doubled quotes included; removing these leaves the separators to count.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
