@@ -143,7 +143,8 @@ class BatchedTable:
             rows = self.spark.read.schema(full).parquet(self.path)
         except Exception:  # nothing written yet
             return self.spark.createDataFrame([], full)
-        return rows.join(F.broadcast(self.log.committed_batches()), BATCH, "left_semi")
+        # One row per committed batch; Spark broadcasts it when its measured size allows.
+        return rows.join(self.log.committed_batches(), BATCH, "left_semi")
 
 
 def pending_files(manifest: DataFrame, log: FileLoadLog, as_of: dt.datetime | None) -> DataFrame:

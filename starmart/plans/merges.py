@@ -121,8 +121,19 @@ def _semi_join(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> Data
     return left.join(right, cond, "left_semi")
 
 
-def batch_id_of(file_names: list[str]) -> str:
-    return "m" + hashlib.sha256("\n".join(sorted(file_names)).encode("utf-8")).hexdigest()[:20]
+def batch_id_of(records: DataFrame) -> str:
+    """Repeatable id of the set of export files in `records`, whatever their order.
+
+    The distinct names are counted and their 64-bit hashes summed exactly in one distributed
+    aggregate, so no list of names passes through the driver.
+    """
+    names = records.select("file_name").distinct()
+    row = names.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("file_name").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    digest = hashlib.sha256(f"{row.n}:{row.h}".encode("utf-8")).hexdigest()
+    return f"m{digest[:20]}"
 
 
 class IncrementalMarts:
@@ -154,20 +165,21 @@ class IncrementalMarts:
             table.create(built[name])
         return self.report()
 
-    def merged_batches(self) -> set[str]:
+    def was_merged(self, bid: str) -> bool:
         try:
-            return {r.batch for r in self.spark.read.parquet(self.log_path).select("batch").distinct().collect()}
+            log = self.spark.read.parquet(self.log_path)
         except Exception:  # no batch merged yet
-            return set()
+            return False
+        return not log.where(F.col("batch") == bid).isEmpty()
 
-    def merge(self, records: DataFrame, batch: DataFrame, file_names: list[str]) -> DataFrame:
-        """Merge the well-formed staging rows `batch` of export files `file_names` (raw `records`).
+    def merge(self, records: DataFrame, batch: DataFrame) -> DataFrame:
+        """Merge the well-formed staging rows `batch` of the export files in raw `records`.
 
         Appends the batch's fact rows (once per file), merges the dimensions, then recomputes
         and replaces only the touched groups of each mart. A batch merged before is skipped.
         """
-        bid = batch_id_of(file_names)
-        if bid in self.merged_batches():
+        bid = batch_id_of(records)
+        if self.was_merged(bid):
             return self.report()
         self.fact.append_files(records)
         for state in self.dims.values():

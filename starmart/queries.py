@@ -299,6 +299,5 @@ def incremental_marts_refresh(spark: SparkSession, folder: str) -> DataFrame:
     state.build(read_staging(spark, folder))
     records = read_export_records(spark, folder)
     batch = well_formed(parse_export_records(records))
-    files = [r.file_name for r in records.select("file_name").distinct().collect()]
-    state.merge(records, batch, files)
-    return state.merge(records, batch, files)
+    state.merge(records, batch)
+    return state.merge(records, batch)

@@ -45,7 +45,7 @@ class CsvIngestStream:
         table, log = self.target.table, self.target.table.log
         bid = f"s{batch_id:012d}"
         earlier = log.committed_files().where(F.col(BATCH) != bid).select("file_name")
-        fresh = records.join(F.broadcast(earlier), "file_name", "left_anti")
+        fresh = records.join(earlier, "file_name", "left_anti")
         table.write_batch(pipeline.load_rows(parse_export_records(fresh)), bid)
         written = self.spark.read.parquet(table.path).where(F.col(BATCH) == bid)
         counts = written.groupBy("file_name").agg(

@@ -105,9 +105,8 @@ def test_incremental_marts_equal_full_refresh(spark, request, folder_name):
     state.build(read_staging(spark, folder))
     records = read_export_records(spark, folder)
     batch = well_formed(parse_export_records(records))
-    files = [r.file_name for r in records.select("file_name").distinct().collect()]
-    first = state.merge(records, batch, files).collect()
-    second = state.merge(records, batch, files).collect()
+    first = state.merge(records, batch).collect()
+    second = state.merge(records, batch).collect()
     assert sorted(first) == sorted(second)
     full = marts.build_marts(star.build_star(read_staging(spark, folder).unionByName(batch)))
     for name in S.MARTS:
