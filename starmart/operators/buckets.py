@@ -61,16 +61,25 @@ class BucketedTable:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).drop(BUCKET)
 
+    def touched_buckets(self, touched_keys: DataFrame) -> list[int]:
+        """Numbers of the buckets holding any of `touched_keys`: at most `buckets` integers."""
+        rows = touched_keys.select(bucket_of(self.keys, self.buckets).alias(BUCKET)).distinct().collect()
+        return sorted(r[BUCKET] for r in rows)
+
     def read_buckets(self, touched_keys: DataFrame) -> DataFrame:
-        """Rows of the buckets holding any of `touched_keys`, with their bucket column."""
-        buckets = touched_keys.select(bucket_of(self.keys, self.buckets).alias(BUCKET)).distinct()
-        return self.spark.read.parquet(self.path).join(buckets, BUCKET, "left_semi")
+        """Rows of the buckets holding any of `touched_keys`, with their bucket column.
+
+        The bucket numbers become a partition filter, so only those buckets' files are listed
+        and read.
+        """
+        buckets = self.touched_buckets(touched_keys)
+        return self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(buckets))
 
     def merge(self, touched_keys: DataFrame, replacement: DataFrame) -> DataFrame:
-        """Replace the rows of `touched_keys` by `replacement` (rows for any of those keys).
+        """Replace the rows of `touched_keys` by `replacement` (rows for those keys only).
 
-        A touched key missing from `replacement` loses its row; keys of `replacement` outside
-        `touched_keys` are not allowed. Only the touched buckets are read and rewritten.
+        Merges update and insert: every touched key has rows in `replacement`, so every
+        touched bucket is written again. Only the touched buckets are read and rewritten.
         """
         touched_keys = touched_keys.select(*self.keys).distinct()
         old = self.read_buckets(touched_keys).alias("o")
