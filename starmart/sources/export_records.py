@@ -64,7 +64,11 @@ def parse_export_records(records: DataFrame) -> DataFrame:
         F.concat(F.lit(f"expected {FIELD_COUNT} fields, found "), F.col("_fields").cast("string")),
     )
     reason = F.coalesce(reason, *checks)
-    return parsed.select("file_name", "record_no", "record", *values, reason.alias("reason"))
+    row = F.struct(F.col("file_name"), F.col("record_no"), F.col("record"), *values, reason.alias("reason"))
+    # The typed row leaves through a one-row generator. A later filter on its columns (such as
+    # "reason IS NULL") cannot be pushed below a generator, so it cannot inline the CSV parse
+    # into its condition once per field; each record is parsed exactly once.
+    return parsed.select(F.inline(F.array(row)))
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
