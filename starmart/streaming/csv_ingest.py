@@ -6,7 +6,8 @@ with the declared 50-column staging layout (nothing is inferred), and its stagin
 malformed records are written together to the partition named by the micro-batch id, then
 the batch's files are logged as committed. Spark replays an unfinished micro-batch with the
 same files after a restart, and the replay overwrites that same partition, so every record
-lands once. A file name already committed by an earlier micro-batch is not loaded again.
+lands once. A file name already committed by an earlier micro-batch is not loaded again, and
+when one micro-batch holds a file name landed twice, only its first landing file is loaded.
 """
 
 from __future__ import annotations
@@ -45,7 +46,11 @@ class CsvIngestStream:
         table, log = self.target.table, self.target.table.log
         bid = f"s{batch_id:012d}"
         earlier = log.committed_files().where(F.col(BATCH) != bid).select("file_name")
-        fresh = records.join(earlier, "file_name", "left_anti")
+        landed = records.withColumn("_landed_in", F.input_file_name())
+        # One row per file name (combined map-side), naming the landing file to keep.
+        first = landed.groupBy("file_name").agg(F.min("_landed_in").alias("_landed_in"))
+        once = landed.join(first, ["file_name", "_landed_in"], "left_semi").drop("_landed_in")
+        fresh = once.join(earlier, "file_name", "left_anti")
         table.write_batch(pipeline.load_rows(parse_export_records(fresh)), bid)
         written = self.spark.read.parquet(table.path).where(F.col(BATCH) == bid)
         counts = written.groupBy("file_name").agg(

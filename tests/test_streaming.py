@@ -82,6 +82,17 @@ def test_csv_stream_loads_each_file_once(spark, scratch, odd):
     _same(job.quarantine(), quarantined(parsed))
 
 
+def test_csv_stream_loads_a_file_landed_twice_in_one_batch_once(spark, scratch, odd):
+    records = read_export_records(spark, odd)
+    names = sorted(r.file_name for r in records.select("file_name").distinct().collect())
+    folder = _fresh(scratch, "ingest_twice")
+    landing = f"{folder}/landing"
+    job = CsvIngestStream(Warehouse(spark, f"ingest_twice_{uuid.uuid4().hex[:8]}"), checkpoint=f"{folder}/checkpoint")
+    _land_files(records, landing, names + names[:1])
+    job.run_available(read_record_stream(spark, landing))
+    _same(job.staging(), well_formed(parse_export_records(records)))
+
+
 def test_csv_stream_replayed_batch_is_not_doubled(spark, odd):
     """Spark replays an unfinished micro-batch after a restart with the same id and files."""
     records = read_export_records(spark, odd)
