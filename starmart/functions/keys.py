@@ -56,7 +56,7 @@ def tuple_key(columns: Sequence[str | Column]) -> Column:
 
 
 def null_blind_key(columns: Sequence[str | Column]) -> Column:
-    """The original surrogate key: xxhash64 (seed 42) over the non-NULL values in order.
+    """The legacy surrogate key: xxhash64 (seed 42) over the non-NULL values in order.
 
     NULL positions are ignored, so tuples differing only in where a NULL stands collide.
     Kept to reproduce and audit marts built with it.

@@ -116,7 +116,7 @@ def dim_store(staging: DataFrame, null_safe: bool = True) -> DataFrame:
     """One row per distinct seven-attribute store that has a name, with its 64-bit key.
 
     The key is computed from the attribute values in order exactly as the fact computes it.
-    `null_safe=False` gives the original NULL-blind key, under which tuples can collide.
+    `null_safe=False` gives the legacy NULL-blind key, under which tuples can collide.
     """
     return _tuple_dimension(staging, STORE_COLUMNS, "store_key", null_safe)
 

@@ -115,13 +115,13 @@ def mart_sales_by_sellers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_sales_by_stores_reference_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The store mart under the original NULL-blind store key, double counting included."""
+    """The store mart under the legacy NULL-blind store key, double counting included."""
     s = _star(spark, folder, null_safe=False)
     return marts.mart_sales_by_stores(s["fact_sales"], s["dim_store"])
 
 
 def mart_sales_by_suppliers_reference_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The supplier mart under the original NULL-blind supplier key, double counting included."""
+    """The supplier mart under the legacy NULL-blind supplier key, double counting included."""
     s = _star(spark, folder, null_safe=False)
     return marts.mart_sales_by_suppliers(s["fact_sales"], s["dim_supplier"], s["dim_product"])
 

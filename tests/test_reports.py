@@ -79,7 +79,7 @@ def test_quantiles_within_rank_error(spark, request, folder_name):
 
 
 def _null_blind_key(values):
-    """The original key: xxHash64 over the non-NULL values, each seeded with the previous hash."""
+    """The legacy key: xxHash64 over the non-NULL values, each seeded with the previous hash."""
     h = 42
     for v in values:
         if v is not None:
