@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import base64
 import sys
-from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, SparkSession
@@ -108,8 +108,8 @@ class Tokenizer:
         self.split = regex.compile(pattern).findall
         self.pieces = _Pieces(self.ranks)
 
-    def encode(self, text: str) -> array:
-        return array("i", chain.from_iterable(map(self.pieces.__getitem__, self.split(text))))
+    def encode(self, text: str) -> np.ndarray:
+        return np.fromiter(chain.from_iterable(map(self.pieces.__getitem__, self.split(text))), np.int32)
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.llm.byte_bpe import ByteBPE
+from starmart.llm.chat_format import format_conversations
 from starmart.llm.decontamination import decontaminate
+from starmart.llm.exact_search import nearest
 from starmart.llm.language_id import learn
+from starmart.llm.main_text import main_text
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.pseudonyms import pseudonymize
 from starmart.llm.secret_scan import STRONG, find_secrets, written
+from starmart.llm.sharding import assign_shards
 from starmart.sources.inputs import read_parquet_table
 
 #: Public vocabulary for many languages, in the folder that TOKENIZER_DIR names.
@@ -85,3 +89,28 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in STRONG]
     return found.select("doc_id", *counts, F.sha2(written(F.col("secrets")), 256).alias("base_sha256"),
                         written(F.array_sort(F.concat("secrets", "linked_secrets"))).alias("spans"))
+
+
+def shards_by_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of 24 shards of near equal bytes."""
+    placed = assign_shards(read_parquet_table(spark, folder, "documents"), 24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page."""
+    pages = read_parquet_table(spark, folder, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors nearest to each one whose id is divisible by 20."""
+    vectors = read_parquet_table(spark, folder, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    whole = vectors.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("embedding"))
+    return nearest(whole, F.col("vec_id") % 20 == 0, 20)
+
+
+def training_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation's turns with repaired roles, rendered for training."""
+    return format_conversations(read_parquet_table(spark, folder, "conversations"))
