@@ -9,17 +9,18 @@ are made in order of time and only until every place is filled, so long texts co
 than reading them.
 
 Texts that agree in a whole band of places meet in a bucket, and every link rests on the exact
-overlap of two shingle multisets. Within a bucket, all texts are first compared with one of
-them, so a group of thousands of copies needs as many comparisons as it has members. Buckets
-whose texts aren't all connected by then are compared again with another member, and what is
-still apart is compared text by text.
+overlap of two shingle multisets. Each text is first compared with the one in its buckets that
+meets the most others, the likely origin of many copies, so a group of thousands of copies needs
+as many comparisons as it has members. Texts whose buckets aren't all connected by then are
+compared where it can matter: two similar texts must share one of their rarest shingles, and
+texts that share only what a whole group has in common don't.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,8 +32,6 @@ SIMILARITY = 0.8
 #: 25 bands of 5 places find 99.995% of the pairs at a similarity of 0.8, more above it.
 BANDS, BAND_PLACES = 25, 5
 PLACES = BANDS * BAND_PLACES
-#: Passes that compare each bucket with one member, before what is left is compared in full.
-HUB_PASSES = 2
 
 
 def _uniform(seed: np.ndarray) -> np.ndarray:
@@ -101,6 +100,19 @@ def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(np.concatenate(parts) if parts else [], dtype=float)
 
 
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def shingle_items(texts: pd.Series) -> pd.Series:
+    """A number for each occurrence of each shingle: the same in all texts that have so many."""
+    found = []
+    for step in steps(texts.str.len().to_numpy()):
+        text, hashes, counts = shingles(texts.iloc[step].tolist())
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        items = mix(np.repeat(hashes, counts) + nth.astype(np.uint64)).view(np.int64)
+        ends = np.cumsum(np.bincount(text, counts, step.stop - step.start).astype(int))
+        found += np.split(items, ends[:-1])
+    return pd.Series(found, dtype=object)
+
+
 def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (`a`, `b`) whose texts are similar enough."""
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
@@ -110,29 +122,30 @@ def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 
 
 def _apart(members: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
-    """Members of the buckets that hold several components, with their component."""
+    """Nodes in buckets that hold several components, with their component."""
     known = members.select("node", "bucket").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     known = scratch.save(known)
     split = known.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    return scratch.save(known.join(scratch.save(split.select("bucket")), "bucket"))
+    return scratch.save(known.join(scratch.save(split.select("bucket")), "bucket").select("node", "component").distinct())
 
 
-def _hub_pairs(apart: DataFrame, scratch: Scratch, turn: int) -> DataFrame:
-    """Each member with one member of its bucket, chosen by a hash that differs in each turn."""
-    order = F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), "node", "component")
-    hubs = apart.groupBy("bucket").agg(F.min(order).alias("hub")).select("bucket", "hub.node", "hub.component")
-    hubs = scratch.save(hubs.toDF("bucket", "hub", "hub_component"))
-    return apart.join(hubs, "bucket").where("component != hub_component").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+def _rare_pairs(apart: DataFrame, texts: DataFrame, least: float, scratch: Scratch) -> DataFrame:
+    """Pairs of different components that may be similar: all that are, and few others.
 
-
-def _stray_pairs(apart: DataFrame, scratch: Scratch) -> DataFrame:
-    """Members outside their bucket's largest component, with all members of other components."""
-    sizes = apart.groupBy("bucket", "component").count()
-    main = scratch.save(sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("m")).select("bucket", F.col("m.component").alias("main")))
-    strays = apart.join(main, "bucket").where("component != main")
-    strays = scratch.save(strays.select("bucket", "main", F.col("node").alias("a"), F.col("component").alias("component_a")))
-    met = strays.join(apart, "bucket").where("component != component_a AND (component = main OR a < node)")
-    return met.select("a", F.col("node").alias("b"))
+    Each occurrence of a shingle is an item. If two texts of m and n items are similar, they have
+    at least o = least / (1 + least) * (m + n) in common. With each text's items in order of
+    rarity, one of the common items is then among the first m - o + 1 and n - o + 1.
+    """
+    items = texts.join(apart, "node").select("node", "component", shingle_items("text").alias("items"))
+    items = scratch.save(items.select("node", "component", F.size("items").alias("n"), F.explode("items").alias("item")))
+    counts = scratch.save(items.groupBy("item").agg(F.count("*").alias("holders")))
+    ranked = items.join(counts, "item").withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("holders", "item")))
+    first = scratch.save(ranked.where((F.col("holders") > 1) & (F.col("place") <= F.col("n") - F.ceil(F.col("n") * least) + 1)))
+    a, b = (first.select("item", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "n", "place")]) for side in "ab")
+    common = F.ceil((F.col("n_a") + F.col("n_b")) * (least / (1 + least)) - 1e-9)
+    near = (F.col("place_a") <= F.col("n_a") - common + 1) & (F.col("place_b") <= F.col("n_b") - common + 1)
+    met = a.join(b, "item").where((F.col("node_a") > F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & near)
+    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: float = SIMILARITY) -> DataFrame:
@@ -148,36 +161,30 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     text = F.col(text_column)
     rows = scratch.save(docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.md5(text.cast("binary")).alias("text_key"),
-        band_keys(text).alias("bands"), text.alias("text"), F.struct("*").alias("doc")))
+        F.monotonically_increasing_id().alias("row"), F.md5(text.cast("binary")).alias("text_key"), band_keys(text).alias("bands"), F.struct("*").alias("doc")))
 
     # Equal texts share one node.
     worded = rows.where(F.size("bands") > 0)
     nodes = scratch.save(worded.groupBy("text_key").agg(F.min("row").alias("node")))
     banded = worded.select(F.col("row").alias("node"), "bands").join(nodes.select("node"), "node", "left_semi")
     placed = scratch.save(banded.select("node", F.explode("bands").alias("bucket")))
-    hubs = placed.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = scratch.save(placed.join(scratch.save(hubs.select("bucket", "hub")), "bucket"))
-    wanted = scratch.save(members.select("node").distinct())
-    texts = scratch.save(rows.select(F.col("row").alias("node"), "text").join(wanted, "node"))
-
-    pairs = members.groupBy(F.col("node").alias("a")).agg(F.min("hub").alias("b")).where("a != b")
-    tested = scratch.save(pairs)
+    shared = scratch.save(placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
+    members = scratch.save(placed.join(shared, "bucket"))
+    met = scratch.save(members.groupBy("node").agg(F.sum("n").alias("met")))
+    texts = scratch.save(rows.select(F.col("row").alias("node"), F.col("doc")[text_column].alias("text")).join(met.select("node"), "node"))
+
+    rank = F.struct((-F.col("met")).alias("rank"), "node")
+    hubs = scratch.save(members.join(met, "node").groupBy("bucket").agg(F.min(rank).alias("hub")))
+    pairs = members.join(hubs, "bucket").groupBy(F.col("node").alias("a")).agg(F.min("hub").alias("hub"))
+    tested = scratch.save(pairs.select("a", F.col("hub.node").alias("b")).where("a != b"))
     links = scratch.save(_links(tested, texts, least))
     labels = components(links, scratch)
-    apart = members
-    for turn in range(1, HUB_PASSES + 1):
-        apart = _apart(apart, labels, scratch)
-        if apart.isEmpty():
-            break
-        pairs = _stray_pairs(apart, scratch) if turn == HUB_PASSES else _hub_pairs(apart, scratch, turn)
-        ordered = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        pairs = scratch.save(ordered.join(tested, ["a", "b"], "left_anti"))
-        links = links.unionByName(scratch.save(_links(pairs, texts, least)))
-        tested = tested.unionByName(pairs)
-        labels = components(links, scratch)
-
-    narrow = rows.select("row", "id", F.when(F.size("bands") > 0, F.col("text_key")).alias("text_key"))
+    apart = _apart(members, labels, scratch)
+    if not apart.isEmpty():
+        pairs = scratch.save(_rare_pairs(apart, texts, least, scratch).join(tested, ["a", "b"], "left_anti"))
+        labels = components(links.unionByName(_links(pairs, texts, least)), scratch)
+
+    narrow = rows.select("row", F.col("doc")[id_column].alias("id"), F.when(F.size("bands") > 0, F.col("text_key")).alias("text_key"))
     classed = narrow.join(nodes, "text_key", "left").join(labels, "node", "left")
     classed = scratch.save(classed.select("row", "id", F.coalesce("component", "node", "row").alias("class")))
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first")
