@@ -129,7 +129,8 @@ class LanguageModel:
                 scores.append(np.where(found, cosines.max(axis=1).clip(0, 1), 0.0))
             return pd.DataFrame({"lang_pred": names, "score": np.concatenate(scores) if scores else []})
 
-        return classify(text)
+        # Spark repeats a deterministic function for each use of its result.
+        return classify.asNondeterministic()(text)
 
 
 def _language_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -192,4 +192,5 @@ def main_text(page: Column, tree: Node | None = None) -> Column:
         chosen = iter(keep)
         return pd.Series([" ".join(b.text for b in page if next(chosen)) for page in found], dtype=object)
 
-    return extract(page)
+    # Spark repeats a deterministic function for each use of its result.
+    return extract.asNondeterministic()(page)

@@ -7,13 +7,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart.llm.byte_bpe import ByteBPE
 from starmart.llm.chat_format import format_conversations
@@ -42,18 +39,11 @@ def pseudonym_key() -> str:
     return os.environ.get(PSEUDONYM_KEY, "unset")
 
 
-@F.pandas_udf(T.StringType())
-def ids_digest(ids: pd.Series) -> pd.Series:
-    """SHA-256 of token ids as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda i: hashlib.sha256(i.astype("<u4").tobytes()).hexdigest())
-
-
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes and decodes every document; returns digests, so runs can be compared cheaply."""
-    bpe = tokenizer(spark)
-    encoded = read_parquet_table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
-                          F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    docs = read_parquet_table(spark, folder, "documents").select("doc_id", tokenizer(spark).round_trip(F.col("text")).alias("ids"))
+    return docs.select("doc_id", (F.octet_length("ids.packed") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids.packed", 256).alias("ids_sha256"), F.sha2("ids.decoded", 256).alias("decoded_sha256"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
