@@ -1,6 +1,6 @@
 """Incremental loads: delivered export files into staging and the fact, exactly once per file.
 
-Files are loaded in batches. A batch is a set of files chosen in delivery order; before its
+A batch is the set of delivered files not loaded yet; before its
 rows are written the batch is recorded as planned in the load log (its id and file names),
 then its rows are written to the partition named by the batch id with dynamic partition
 overwrite, and finally the batch is recorded as committed with per-file counts. A run that
@@ -23,12 +23,10 @@ from pyspark.sql import types as T
 from starmart import schema as S
 from starmart.plans import pipeline, star
 from starmart.sources.export_records import parse_export_records
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Warehouse, path_exists
 
 BATCH = "load_batch"
 PLANNED, COMMITTED = "planned", "committed"
-# Files per batch: a batch of up to 200 files of ~20,000 records is a few million rows.
-MAX_FILES_PER_BATCH = 200
 
 LOAD_LOG = T.StructType(
     [
@@ -45,10 +43,10 @@ LOAD_LOG = T.StructType(
 )
 
 
-def batch_id(file_names: list[str]) -> str:
-    """Repeatable id of a set of files."""
-    digest = hashlib.sha256("\n".join(sorted(file_names)).encode("utf-8")).hexdigest()
-    return f"b{digest[:20]}"
+def batch_id(files: DataFrame) -> str:
+    """Repeatable id of a set of files, whatever their order; no list of names leaves Spark."""
+    row = files.agg(F.count("*").alias("n"), F.sum(F.xxhash64("file_name").cast("decimal(38,0)")).alias("h")).first()
+    return f"b{hashlib.sha256(f'{row.n}:{row.h}'.encode()).hexdigest()[:20]}"
 
 
 class FileLoadLog:
@@ -59,10 +57,9 @@ class FileLoadLog:
         self.path = f"{warehouse.folder(name)}/_load_log"
 
     def read(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOAD_LOG).parquet(self.path)
-        except Exception:  # no log written yet
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], LOAD_LOG)
+        return self.spark.read.schema(LOAD_LOG).parquet(self.path)
 
     def _append(self, rows: DataFrame) -> None:
         rows.select(*LOAD_LOG.names).coalesce(1).write.mode("append").parquet(self.path)
@@ -77,28 +74,24 @@ class FileLoadLog:
             F.max_by(F.struct(*[c for c in LOAD_LOG.names if c != "file_name"]), "logged_at").alias("r")
         ).select("file_name", "r.*")
 
-    def unfinished_batch(self) -> tuple[str, list[dict]] | None:
-        """A planned batch without a commit: its id and planned files (at most one batch)."""
+    def unfinished_batch(self) -> str | None:
+        """Id of a planned batch without a commit (there is at most one)."""
         planned = self.read().where(F.col("state") == PLANNED)
-        open_rows = planned.join(self.committed_batches(), BATCH, "left_anti")
-        first = open_rows.select(BATCH).distinct().orderBy(BATCH).limit(1).collect()
-        if not first:
-            return None
-        bid = first[0][BATCH]
-        files = (
-            open_rows.where(F.col(BATCH) == bid)
-            .select("file_name", "delivered_at", "expected_rows")
-            .collect()
-        )
-        return bid, [r.asDict() for r in files]
+        first = planned.join(self.committed_batches(), BATCH, "left_anti").select(BATCH).orderBy(BATCH).first()
+        return first[BATCH] if first else None
 
-    def plan(self, bid: str, files: list[dict]) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [
-            (bid, PLANNED, f["file_name"], f["delivered_at"], f["expected_rows"], None, None, None, now)
-            for f in files
-        ]
-        self._append(self.spark.createDataFrame(rows, LOAD_LOG))
+    def planned_files(self, bid: str) -> DataFrame:
+        planned = self.read().where((F.col("state") == PLANNED) & (F.col(BATCH) == bid))
+        return planned.select("file_name", "delivered_at", "expected_rows").distinct()
+
+    def plan(self, files: DataFrame) -> str | None:
+        """Log `files` as the next batch and return its id; None if there are no files."""
+        if files.isEmpty():
+            return None
+        bid = batch_id(files)
+        unknown = {n: F.lit(None).cast(LOAD_LOG[n].dataType) for n in ("loaded", "quarantined", "matches")}
+        self._append(files.withColumns({BATCH: F.lit(bid), "state": F.lit(PLANNED), "logged_at": F.current_timestamp(), **unknown}))
+        return bid
 
     def commit(self, bid: str, per_file: DataFrame) -> None:
         self._append(
@@ -139,10 +132,9 @@ class BatchedTable:
     def read(self, schema: T.StructType) -> DataFrame:
         """Rows of committed batches only, with the batch column."""
         full = T.StructType(schema.fields + [T.StructField(BATCH, T.StringType())])
-        try:
-            rows = self.spark.read.schema(full).parquet(self.path)
-        except Exception:  # nothing written yet
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], full)
+        rows = self.spark.read.schema(full).parquet(self.path)
         # One row per committed batch; Spark broadcasts it when its measured size allows.
         return rows.join(self.log.committed_batches(), BATCH, "left_semi")
 
@@ -158,55 +150,50 @@ def pending_files(manifest: DataFrame, log: FileLoadLog, as_of: dt.datetime | No
     return delivered.join(done, "file_name", "left_anti")
 
 
-def next_batch(pending: DataFrame, max_files: int) -> list[dict]:
-    """The first `max_files` pending files in delivery order (file metadata only)."""
-    rows = (
-        pending.orderBy("delivered_at", "file_name")
-        .select("file_name", "delivered_at", "expected_rows")
-        .limit(max_files)
-        .collect()
-    )
-    return [r.asDict() for r in rows]
-
-
 def run_file_batches(
     log: FileLoadLog,
     manifest: DataFrame,
-    load: Callable[[str, list[str]], DataFrame],
+    load: Callable[[str, DataFrame], DataFrame],
     as_of: dt.datetime | None = None,
-    max_files: int = MAX_FILES_PER_BATCH,
+    max_files: int | None = None,
 ) -> int:
-    """Finish an unfinished batch, then load pending files batch by batch; returns batches run.
+    """Finish an unfinished batch, then load all pending files; returns the number of batches.
 
-    `load(batch_id, file_names)` writes the batch's partition and returns its per-file counts
-    (file_name, loaded, quarantined); the manifest supplies delivery time and expected rows.
+    All pending files make one batch, so the input is read once however many there are. With
+    `max_files`, they are loaded in delivery order in batches of so many, for smaller steps.
+    `load(batch_id, files)` writes the batch's partition and returns its per-file counts
+    (file_name, loaded, quarantined).
     """
-    runs = 0
-    unfinished = log.unfinished_batch()
+    runs, bid = 0, log.unfinished_batch()
     while True:
-        if unfinished is not None:
-            bid, files = unfinished
-            unfinished = None
-        else:
-            files = next_batch(pending_files(manifest, log, as_of), max_files)
-            if not files:
+        if bid is None:
+            pending = pending_files(manifest, log, as_of).select("file_name", "delivered_at", "expected_rows")
+            if max_files is not None:
+                pending = pending.orderBy("delivered_at", "file_name").limit(max_files)
+            bid = log.plan(pending)
+            if bid is None:
                 return runs
-            bid = batch_id([f["file_name"] for f in files])
-            log.plan(bid, files)
-        names = [f["file_name"] for f in files]
-        counts = load(bid, names)
-        announced = manifest.where(F.col("file_name").isin(names)).select(
-            "file_name", "delivered_at", "expected_rows"
-        )
-        per_file = announced.join(counts, "file_name", "left").select(
-            "file_name",
-            "delivered_at",
-            "expected_rows",
-            F.coalesce("loaded", F.lit(0).cast("long")).alias("loaded"),
-            F.coalesce("quarantined", F.lit(0).cast("long")).alias("quarantined"),
-        )
-        log.commit(bid, per_file)
-        runs += 1
+        files = log.planned_files(bid)
+        counts = load(bid, files.select("file_name"))
+        known = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("loaded", "quarantined")]
+        log.commit(bid, files.join(counts, "file_name", "left").select("file_name", "delivered_at", "expected_rows", *known))
+        runs, bid = runs + 1, None
+
+
+def rows_schema() -> T.StructType:
+    """Staging rows and malformed records with their file, position and outcome."""
+    more = {"file_name": T.StringType(), "record_no": T.LongType(), "record": T.StringType(), "reason": T.StringType(), "outcome": T.StringType()}
+    return T.StructType(S.STAGING.fields + [T.StructField(n, t) for n, t in more.items()])
+
+
+def batch_counts(table: BatchedTable, bid: str) -> DataFrame:
+    """Loaded and quarantined records of each file in a written batch, which may hold no rows."""
+    full = T.StructType(rows_schema().fields + [T.StructField(BATCH, T.StringType())])
+    written = table.spark.read.schema(full).parquet(table.path).where(F.col(BATCH) == bid)
+    return written.groupBy("file_name").agg(
+        F.count_if(F.col("outcome") == pipeline.LOADED).cast("long").alias("loaded"),
+        F.count_if(F.col("outcome") == pipeline.QUARANTINED).cast("long").alias("quarantined"),
+    )
 
 
 # ------------------------------------------------------------------ staging append
@@ -223,41 +210,24 @@ class IncrementalStaging:
         self.table = BatchedTable(warehouse, name)
         self.spark = warehouse.spark
 
-    def _rows_schema(self) -> T.StructType:
-        return T.StructType(
-            S.STAGING.fields
-            + [
-                T.StructField("file_name", T.StringType()),
-                T.StructField("record_no", T.LongType()),
-                T.StructField("record", T.StringType()),
-                T.StructField("reason", T.StringType()),
-                T.StructField("outcome", T.StringType()),
-            ]
-        )
-
     def append(
         self,
         records: DataFrame,
         manifest: DataFrame,
         as_of: dt.datetime | None = None,
-        max_files: int = MAX_FILES_PER_BATCH,
+        max_files: int | None = None,
     ) -> int:
         """Load delivered files not loaded before; returns the number of batches loaded."""
 
-        def load(bid: str, names: list[str]) -> DataFrame:
-            chosen = records.where(F.col("file_name").isin(names))
-            rows = pipeline.load_rows(parse_export_records(chosen))
-            self.table.write_batch(rows, bid)
-            written = self.spark.read.parquet(self.table.path).where(F.col(BATCH) == bid)
-            return written.groupBy("file_name").agg(
-                F.count_if(F.col("outcome") == pipeline.LOADED).cast("long").alias("loaded"),
-                F.count_if(F.col("outcome") == pipeline.QUARANTINED).cast("long").alias("quarantined"),
-            )
+        def load(bid: str, files: DataFrame) -> DataFrame:
+            chosen = records.join(files, "file_name", "left_semi")
+            self.table.write_batch(pipeline.load_rows(parse_export_records(chosen)), bid)
+            return batch_counts(self.table, bid)
 
         return run_file_batches(self.table.log, manifest, load, as_of, max_files)
 
     def rows(self) -> DataFrame:
-        return self.table.read(self._rows_schema())
+        return self.table.read(rows_schema())
 
     def staging(self) -> DataFrame:
         """The 50 staging columns of every well-formed record loaded so far."""
@@ -300,7 +270,7 @@ class IncrementalFact:
             )
             self.table.log.commit(BASE_UNIT, counts)
 
-    def append_files(self, records: DataFrame, max_files: int = MAX_FILES_PER_BATCH) -> int:
+    def append_files(self, records: DataFrame, max_files: int | None = None) -> int:
         """Append the fact rows of every file of `records` not appended before."""
         manifest = (
             records.groupBy("file_name")
@@ -308,8 +278,8 @@ class IncrementalFact:
             .select("file_name", F.current_timestamp().cast("timestamp").alias("delivered_at"), "expected_rows")
         )
 
-        def load(bid: str, names: list[str]) -> DataFrame:
-            parsed = parse_export_records(records.where(F.col("file_name").isin(names)))
+        def load(bid: str, files: DataFrame) -> DataFrame:
+            parsed = parse_export_records(records.join(files, "file_name", "left_semi"))
             self.table.write_batch(star.fact_sales(parsed.where(F.col("reason").isNull())), bid)
             return parsed.groupBy("file_name").agg(
                 F.count_if(F.col("reason").isNull()).cast("long").alias("loaded"),

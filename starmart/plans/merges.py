@@ -9,7 +9,7 @@ all rows, and merging a batch twice changes nothing.
 Marts are recomputed only for the groups a batch touches: the months, stores and suppliers of
 its fact rows, and every product and customer id named anywhere in its rows (a row the fact
 drops can still change the dimension row that labels a group). Suppliers whose lines sell a
-touched product are touched too, because their average price reads the product's price.
+product whose price the batch changed are touched too, because their average price reads it.
 Touched groups are derived from the batch itself, so a rerun after a stop recomputes the same
 groups from the same fact.
 """
@@ -17,6 +17,7 @@ groups from the same fact.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,19 +29,16 @@ from starmart.operators.buckets import BucketedTable
 from starmart.operators.survivor import survivors
 from starmart.plans import marts, star
 from starmart.plans.incremental import IncrementalFact
-from starmart.sources.warehouse import Warehouse
-
-# Buckets per merged table: enough that one batch touches a small share of each table's files.
-BUCKETS = 64
+from starmart.sources.warehouse import Warehouse, path_exists
 
 
 class NaturalKeyDimension:
     """A customer, seller or product dimension kept mergeable (winner's date and id kept)."""
 
-    def __init__(self, warehouse: Warehouse, dimension: str, buckets: int = BUCKETS):
+    def __init__(self, warehouse: Warehouse, dimension: str):
         self.dimension = dimension
         self.key, self.source, self.attributes = star.NATURAL_KEY_DIMENSIONS[dimension]
-        self.table = BucketedTable(warehouse.spark, f"{warehouse.folder(dimension)}/state", [self.key], buckets)
+        self.table = BucketedTable(warehouse.spark, f"{warehouse.folder(dimension)}/state", [self.key])
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return survivors(rows, self.source, self.key, self.attributes, keep_order=True)
@@ -63,7 +61,7 @@ class NaturalKeyDimension:
         fresh = self._winners(batch)
         touched = fresh.select(self.key)
         stored = self.table.read_buckets(touched).join(touched, self.key, "left_semi")
-        candidates = self._as_rows(stored.drop("_bucket")).unionByName(self._as_rows(fresh))
+        candidates = self._as_rows(stored).unionByName(self._as_rows(fresh))
         return self.table.merge(touched, self._winners(candidates))
 
     def read(self) -> DataFrame:
@@ -74,10 +72,10 @@ class NaturalKeyDimension:
 class TupleDimension:
     """A store or supplier dimension: distinct named tuples keyed by their tuple hash."""
 
-    def __init__(self, warehouse: Warehouse, dimension: str, buckets: int = BUCKETS):
+    def __init__(self, warehouse: Warehouse, dimension: str):
         self.dimension = dimension
         self.key = "store_key" if dimension == "dim_store" else "supplier_key"
-        self.table = BucketedTable(warehouse.spark, f"{warehouse.folder(dimension)}/state", [self.key], buckets)
+        self.table = BucketedTable(warehouse.spark, f"{warehouse.folder(dimension)}/state", [self.key])
 
     def _tuples(self, staging: DataFrame) -> DataFrame:
         return star.dim_store(staging) if self.dimension == "dim_store" else star.dim_supplier(staging)
@@ -89,17 +87,17 @@ class TupleDimension:
         """Insert tuples not seen before; a key's tuple never changes, so nothing is updated."""
         fresh = self._tuples(batch)
         touched = fresh.select(self.key)
-        stored = self.table.read_buckets(touched).join(touched, self.key, "left_semi").drop("_bucket")
+        stored = self.table.read_buckets(touched).join(touched, self.key, "left_semi")
         return self.table.merge(touched, stored.unionByName(fresh).distinct())
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-def dimension_state(warehouse: Warehouse, dimension: str, buckets: int = BUCKETS):
+def dimension_state(warehouse: Warehouse, dimension: str):
     if dimension in star.NATURAL_KEY_DIMENSIONS:
-        return NaturalKeyDimension(warehouse, dimension, buckets)
-    return TupleDimension(warehouse, dimension, buckets)
+        return NaturalKeyDimension(warehouse, dimension)
+    return TupleDimension(warehouse, dimension)
 
 
 # The key of every mart's groups.
@@ -139,13 +137,13 @@ def batch_id_of(records: DataFrame) -> str:
 class IncrementalMarts:
     """The six marts, the star tables they read and a log of merged batches."""
 
-    def __init__(self, warehouse: Warehouse, buckets: int = BUCKETS):
+    def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark: SparkSession = warehouse.spark
         self.fact = IncrementalFact(warehouse)
-        self.dims = {d: dimension_state(warehouse, d, buckets) for d in MERGED_DIMENSIONS}
+        self.dims = {d: dimension_state(warehouse, d) for d in MERGED_DIMENSIONS}
         self.marts = {
-            name: BucketedTable(self.spark, f"{warehouse.folder(name)}/state", keys, buckets)
+            name: BucketedTable(self.spark, f"{warehouse.folder(name)}/state", keys)
             for name, keys in MART_KEYS.items()
         }
         self.log_path = f"{warehouse.folder('mart_merges')}/log"
@@ -166,10 +164,9 @@ class IncrementalMarts:
         return self.report()
 
     def was_merged(self, bid: str) -> bool:
-        try:
-            log = self.spark.read.parquet(self.log_path)
-        except Exception:  # no batch merged yet
+        if not path_exists(self.spark, self.log_path):
             return False
+        log = self.spark.read.schema("batch string").parquet(self.log_path)
         return not log.where(F.col("batch") == bid).isEmpty()
 
     def merge(self, records: DataFrame, batch: DataFrame) -> DataFrame:
@@ -182,8 +179,17 @@ class IncrementalMarts:
         if self.was_merged(bid):
             return self.report()
         self.fact.append_files(records)
+        # Parsing is most of a merge's work, so the four dimensions and the groups read its result.
+        parsed = f"{self.warehouse.folder('mart_merges')}/batches/{uuid.uuid4().hex}"
+        batch.write.parquet(parsed)
+        batch = self.spark.read.schema(batch.schema).parquet(parsed)
+        prices = self.dims["dim_product"].read().select("product_id", F.col("price").alias("before"))
+        prices.write.parquet(f"{parsed}-prices")
+        before = self.spark.read.schema(prices.schema).parquet(f"{parsed}-prices")
         for state in self.dims.values():
             state.upsert(batch)
+        after = self.dims["dim_product"].read().select("product_id", "price")
+        repriced = after.join(before, "product_id", "left").where(~F.col("price").eqNullSafe(F.col("before")))
         batch_fact = star.fact_sales(batch)
         product_ids = batch.select(F.col("sale_product_id").alias("product_id")).where(
             F.col("product_id").isNotNull()
@@ -199,7 +205,7 @@ class IncrementalMarts:
             ),
             "mart_sales_by_stores": batch_fact.select("store_key"),
             "mart_sales_by_suppliers": batch_fact.select("supplier_key").unionByName(
-                _semi_join(fact, product_ids, ["product_id"]).select("supplier_key")
+                _semi_join(fact, repriced, ["product_id"]).select("supplier_key")
             ),
         }
         touched["mart_product_quality"] = touched["mart_sales_by_products"]

@@ -18,6 +18,15 @@ HLL_LG_K = 14
 QUANTILE_ACCURACY = 10000
 
 
+def _labels(dimension: DataFrame, key: str, **named: str) -> DataFrame:
+    """A dimension's key and some attributes, dealt out by the key.
+
+    The dimension may be aggregated in the same plan. Dealing out its result anew lets Spark
+    split a bestseller's rows on the other side of the join over several tasks.
+    """
+    return dimension.select(key, *[F.col(c).alias(name) for name, c in named.items()]).repartition(key)
+
+
 def _year_month(date_key: str = "date_key") -> list:
     return [K.year_of_key(date_key).alias("year"), K.month_of_key(date_key).alias("month")]
 
@@ -31,7 +40,7 @@ def sales_by_category_month(fact: DataFrame, dim_product: DataFrame) -> DataFram
     per_order = fact.groupBy("product_id", *_year_month(), "sale_id").agg(
         M.exact_sum("total_price").alias("_revenue"), M.units_total("sale_quantity").alias("_units")
     )
-    categories = dim_product.select("product_id", F.col("category").alias("product_category"))
+    categories = _labels(dim_product, "product_id", product_category="category")
     return (
         per_order.join(categories, "product_id", "left")
         .groupBy("product_category", "year", "month")
@@ -59,7 +68,7 @@ def sales_by_store_country_month(fact: DataFrame, dim_store: DataFrame) -> DataF
 def sales_by_customer_country(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Revenue, distinct orders and distinct customers per customer country, text as stored."""
     per_order = fact.groupBy("customer_id", "sale_id").agg(M.exact_sum("total_price").alias("_revenue"))
-    countries = dim_customer.select("customer_id", F.col("country").alias("customer_country"))
+    countries = _labels(dim_customer, "customer_id", customer_country="country")
     return (
         per_order.join(countries, "customer_id", "left")
         .groupBy("customer_country")
@@ -93,7 +102,7 @@ def order_value_quantiles(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     Each quantile is an actual line total whose rank is within 0.01% of the group size of the
     exact one. Quantile sketches are built per task and merged, so no group is sorted whole.
     """
-    categories = dim_product.select("product_id", F.col("category").alias("product_category"))
+    categories = _labels(dim_product, "product_id", product_category="category")
     value = F.col("total_price").cast("double")
     q = F.percentile_approx(value, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
@@ -141,11 +150,11 @@ def customer_attribute_conflicts(staging: DataFrame) -> DataFrame:
 def duplicate_stage_rows(staging: DataFrame) -> DataFrame:
     """Staging rows that occur two or more times, identical in all columns, with their copies."""
     columns = staging.columns
-    return (
-        staging.groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    row_hash = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    # Most rows are unique; only those whose hash occurs again travel with all their columns.
+    repeated = staging.groupBy(row_hash.alias("_hash")).agg(F.count("*").alias("_n")).where("_n > 1").select("_hash")
+    suspects = staging.withColumn("_hash", row_hash).join(repeated, "_hash", "left_semi")
+    return suspects.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def stage_null_profile(staging: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ position to the 50 staging columns.
 
 Rules: double-quote quoting with doubled quotes inside; an unquoted empty field is NULL and a
 quoted empty field is ''; text is kept exactly. A record is malformed when it has other than
-50 fields or a value that does not fit its column's type. Parsing is a per-record projection
+50 fields, a quoted field that never closes, or a value that does not fit its column's type. Parsing is a per-record projection
 of built-in expressions, so it runs in every task with no shuffle and no Python.
 """
 
@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart import schema as S
 from starmart.functions.parsing import parse_field
@@ -38,10 +37,8 @@ _TEXT_SCHEMA = ", ".join(f"`f{i}` STRING" for i in range(FIELD_COUNT))
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
-def field_count(record: str = "record"):
-    """Number of comma-separated fields in a record, commas inside quotes not counted."""
-    bare = F.regexp_replace(F.col(record), _QUOTED, "")
-    return F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1
+# What is left of a quoted field that never closes, as in a record cut short inside it.
+_UNCLOSED = '(?:^|,)"'
 
 
 def parse_export_records(records: DataFrame) -> DataFrame:
@@ -52,16 +49,17 @@ def parse_export_records(records: DataFrame) -> DataFrame:
     data = records.where(F.col("record_no") != 1)
     fields = F.from_csv(F.col("record"), _TEXT_SCHEMA, CSV_OPTIONS)
     parsed = data.select(
-        "file_name", "record_no", "record", field_count().alias("_fields"), fields.alias("_f")
+        "file_name", "record_no", "record", F.regexp_replace("record", _QUOTED, "").alias("_bare"), fields.alias("_f")
     )
+    field_count = F.length("_bare") - F.length(F.translate("_bare", ",", "")) + 1
     values, checks = [], []
     for i, f in enumerate(S.STAGING.fields):
         value, ok = parse_field(F.col(f"_f.f{i}"), f.dataType)
         values.append(value.alias(f.name))
         checks.append(F.when(~ok, F.lit(f"invalid {f.dataType.simpleString()} in {f.name}")))
-    reason = F.when(
-        F.col("_fields") != FIELD_COUNT,
-        F.concat(F.lit(f"expected {FIELD_COUNT} fields, found "), F.col("_fields").cast("string")),
+    reason = F.when(F.col("_bare").rlike(_UNCLOSED), F.lit("quoted field never closes")).when(
+        field_count != FIELD_COUNT,
+        F.concat(F.lit(f"expected {FIELD_COUNT} fields, found "), field_count.cast("string")),
     )
     reason = F.coalesce(reason, *checks)
     row = F.struct(F.col("file_name"), F.col("record_no"), F.col("record"), *values, reason.alias("reason"))
@@ -80,14 +78,3 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     """Malformed records with their file, position, raw text and reason."""
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "record_no", "record", "reason")
 
-
-def per_file_counts(parsed: DataFrame) -> DataFrame:
-    """Per file: loaded (well-formed) and quarantined (malformed) data records."""
-    bad = F.col("reason").isNotNull()
-    return parsed.groupBy("file_name").agg(
-        F.count_if(~bad).cast("long").alias("loaded"), F.count_if(bad).cast("long").alias("quarantined")
-    )
-
-
-def records_schema() -> T.StructType:
-    return S.EXPORT_RECORDS

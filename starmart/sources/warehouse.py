@@ -3,9 +3,7 @@
 A table is replaced by writing the new rows to a fresh snapshot folder and only then pointing
 the catalog table at it. A failed or interrupted write therefore never touches what readers
 see, a job may read a table while it writes that table's next version, and a rerun never
-meets a half-written folder. Appendable tables are partitioned by a load column and written
-with dynamic partition overwrite, so loading the same unit twice replaces it instead of
-duplicating it.
+meets a half-written folder.
 """
 
 from __future__ import annotations
@@ -132,11 +130,20 @@ class Warehouse:
     ) -> DataFrame:
         """Point `table` (definition replaced by `schema`) at files already written to `location`.
 
-        Columns of the files that `schema` does not name are ignored by readers.
+        Columns of the files that `schema` does not name are ignored by readers. A table whose
+        definition stays is switched in one step; only a changed one is dropped and made anew.
         """
         make_folder(self.spark, location)
-        self.spark.sql(f"DROP TABLE IF EXISTS {_quote(self.name(table))}")
-        self._create(table, schema, location, dict(properties or {}))
+        given = dict(properties or {})
+        columns = [(f.name, f.dataType) for f in schema.fields]
+        if self.exists(table) and [(f.name, f.dataType) for f in self.table(table).schema.fields] == columns and (
+            given.items() <= self.properties(table).items()
+        ):
+            self.spark.sql(f"ALTER TABLE {_quote(self.name(table))} SET LOCATION {_sql_string(location)}")
+            self.spark.sql(f"REFRESH TABLE {_quote(self.name(table))}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {_quote(self.name(table))}")
+            self._create(table, schema, location, given)
         return self.table(table)
 
     def ensure(self, table: str, schema: T.StructType, properties: dict[str, str] | None = None) -> bool:
@@ -146,8 +153,8 @@ class Warehouse:
         """
         if self.exists(table):
             return False
-        empty = self.spark.createDataFrame([], schema)
-        location = self._write_snapshot(empty, table, ())
+        location = self.snapshot_folder(table)
+        make_folder(self.spark, location)
         self._create(table, schema, location, dict(properties or {}))
         return True
 
@@ -164,33 +171,6 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {_quote(self.name(table))}")
         return self.table(table)
 
-    def append_partitions(self, df: DataFrame, table: str, partition_by: str) -> DataFrame:
-        """Write `df` into a table partitioned by `partition_by`, replacing only the partitions
-        that `df` holds. Writing the same partition twice leaves one copy, so reruns are safe.
-        """
-        if not self.exists(table):
-            location = f"{self.folder(table)}/{_snapshot_id()}"
-            (df.write.mode("overwrite").partitionBy(partition_by).parquet(location))
-            self.spark.sql(
-                f"CREATE TABLE {_quote(self.name(table))} USING parquet LOCATION {_sql_string(location)}"
-            )
-        else:
-            location = self.location(table)
-            (
-                df.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(partition_by)
-                .parquet(location)
-            )
-        self.spark.sql(f"REFRESH TABLE {_quote(self.name(table))}")
-        return self.table(table)
-
-    def partition_values(self, table: str, partition_by: str) -> DataFrame:
-        """Distinct values of the partition column present in the table (empty when absent)."""
-        if not self.exists(table):
-            return self.spark.createDataFrame([], T.StructType([T.StructField(partition_by, T.StringType())]))
-        return self.table(table).select(partition_by).distinct()
-
 
 def row_counts(spark: SparkSession, tables: Iterable[tuple[str, DataFrame]], name_column: str = "table_name") -> DataFrame:
     """One row per (name, table): the table's row count, computed by Spark from the table."""
@@ -204,6 +184,12 @@ def row_counts(spark: SparkSession, tables: Iterable[tuple[str, DataFrame]], nam
     return out
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder is there; storage errors are raised, not taken for an answer."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create `location` (and parents) on its file system when missing; an empty folder is an empty table."""
     jvm = spark.sparkContext._jvm

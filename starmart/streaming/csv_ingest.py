@@ -1,13 +1,13 @@
 """Export files ingested as a stream into staging, malformed records set aside, exactly once.
 
 Input is a stream of raw export records (file_name, record_no, record) read with their
-declared layout, each export file landing whole as its own file. Every micro-batch is parsed
+declared layout. An export file may land whole or in pieces, at once or over time. Every micro-batch is parsed
 with the declared 50-column staging layout (nothing is inferred), and its staging rows and
 malformed records are written together to the partition named by the micro-batch id, then
 the batch's files are logged as committed. Spark replays an unfinished micro-batch with the
 same files after a restart, and the replay overwrites that same partition, so every record
-lands once. A file name already committed by an earlier micro-batch is not loaded again, and
-when one micro-batch holds a file name landed twice, only its first landing file is loaded.
+lands once. A record is known by its file name and number, so one that was delivered before is
+not loaded again.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart import schema as S
 from starmart.operators.buckets import checkpoint_root
 from starmart.plans import pipeline
-from starmart.plans.incremental import BATCH, IncrementalStaging
+from starmart.plans.incremental import BATCH, IncrementalStaging, batch_counts, rows_schema
 from starmart.sources.export_records import parse_export_records
 from starmart.sources.warehouse import Warehouse
 
+RECORD = ["file_name", "record_no"]
+
 
 def read_record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw export records as a stream of Parquet files landing under `path`."""
@@ -45,21 +47,12 @@ class CsvIngestStream:
         """Parse and store one micro-batch of records; rerunning it gives the same partition."""
         table, log = self.target.table, self.target.table.log
         bid = f"s{batch_id:012d}"
-        earlier = log.committed_files().where(F.col(BATCH) != bid).select("file_name")
-        landed = records.withColumn("_landed_in", F.input_file_name())
-        # One row per file name (combined map-side), naming the landing file to keep.
-        first = landed.groupBy("file_name").agg(F.min("_landed_in").alias("_landed_in"))
-        once = landed.join(first, ["file_name", "_landed_in"], "left_semi").drop("_landed_in")
-        fresh = once.join(earlier, "file_name", "left_anti")
+        files = records.select("file_name").distinct()
+        earlier = table.read(rows_schema()).where(F.col(BATCH) != bid).join(files, "file_name", "left_semi")
+        fresh = records.dropDuplicates(RECORD).join(earlier.select(*RECORD), RECORD, "left_anti")
         table.write_batch(pipeline.load_rows(parse_export_records(fresh)), bid)
-        written = self.spark.read.parquet(table.path).where(F.col(BATCH) == bid)
-        counts = written.groupBy("file_name").agg(
-            F.lit(None).cast("timestamp").alias("delivered_at"),
-            F.lit(None).cast("int").alias("expected_rows"),
-            F.count_if(F.col("outcome") == pipeline.LOADED).cast("long").alias("loaded"),
-            F.count_if(F.col("outcome") == pipeline.QUARANTINED).cast("long").alias("quarantined"),
-        )
-        log.commit(bid, counts)
+        unknown = {"delivered_at": F.lit(None).cast("timestamp"), "expected_rows": F.lit(None).cast("int")}
+        log.commit(bid, batch_counts(table, bid).withColumns(unknown))
 
     def start(self, record_stream: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         trigger = trigger or {"processingTime": "1 minute"}

@@ -102,7 +102,7 @@ class MonthlySalesStream:
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             # The whole per-month result, a few hundred rows; a replayed batch writes it again.
-            batch.coalesce(1).write.mode("overwrite").parquet(target)
+            batch.repartition(1).write.mode("overwrite").parquet(target)
 
         return (
             result.writeStream.outputMode("complete")

@@ -100,3 +100,16 @@ def test_csv_stream_replayed_batch_is_not_doubled(spark, odd):
     job.write_batch(records, 0)
     job.write_batch(records, 0)
     _same(job.staging(), well_formed(parse_export_records(records)))
+
+
+def test_csv_stream_takes_a_file_in_pieces(spark, scratch, odd):
+    """Pieces of a file land together and later; each record is loaded once, repeated ones too."""
+    records = read_export_records(spark, odd)
+    folder = _fresh(scratch, "ingest_pieces")
+    job = CsvIngestStream(Warehouse(spark, f"ingest_pieces_{uuid.uuid4().hex[:8]}"), checkpoint=f"{folder}/checkpoint")
+    number = F.col("record_no")
+    for pieces in ([number % 3 == 0, number % 3 == 1], [number % 3 != 1]):
+        for piece in pieces:
+            records.where(piece).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+        job.run_available(read_record_stream(spark, f"{folder}/landing"))
+    _same(job.staging(), well_formed(parse_export_records(records)))
