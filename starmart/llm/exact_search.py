@@ -1,10 +1,10 @@
 """Exact nearest vectors by inner product, without scoring every pair in full.
 
 Queries and candidates are dealt into blocks, and each pair of blocks is one task's work. There,
-candidates lie in columns, one row for each dimension. A query's scores are built up from a few
-dimensions at a time. What the remaining dimensions can still add is at most the product of both
-vectors' remaining lengths, so candidates that can't reach the query's best scores drop out and
-the rest is packed together for the next dimensions. The result is exact.
+candidates lie in columns, one row for each dimension. Scores are built up from a few dimensions
+at a time, for some queries together. What the remaining dimensions can still add is at most the
+product of both vectors' remaining lengths, so candidates that can't reach any of these queries'
+best scores drop out and the rest is packed together for the next dimensions. The result is exact.
 
 Each pair of blocks returns at most the wanted number of candidates for each query, and the best
 of those are the result.
@@ -23,8 +23,8 @@ from starmart.llm.scratch import Scratch
 
 #: Rows of a block, about. They bound a task's memory, and larger blocks travel less often.
 QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 8192
-#: Dimensions added in one step, and candidates looked at before the best scores so far count.
-STEP_DIMENSIONS, STEP_CANDIDATES = 16, 1024
+#: Dimensions, candidates and queries that one step multiplies. Best scores count from step to step.
+STEP_DIMENSIONS, STEP_CANDIDATES, STEP_QUERIES = 16, 1024, 64
 
 
 def _remaining(vectors: np.ndarray, starts: list[int]) -> np.ndarray:
@@ -51,28 +51,29 @@ def best_in_block(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarr
     starts = list(range(0, len(vectors), STEP_DIMENSIONS)) or [0]
     left_vectors, left_queries = _remaining(vectors, starts[1:] or [len(vectors)]), _remaining(queries, starts[1:] or [len(vectors)])
     found = []
-    for q in range(len(query_rows)):
-        query, best, scores = queries[:, q], np.zeros(0, np.int64), np.zeros(0, kind)
+    for first in range(0, len(query_rows), STEP_QUERIES):
+        some = slice(first, first + STEP_QUERIES)
+        count = len(query_rows[some])
+        best = [(np.zeros(0, np.int64), np.zeros(0, kind))] * count
+        least = np.full(count, -np.inf)
         for at in range(0, len(rows), STEP_CANDIDATES):
             alive = np.arange(at, min(at + STEP_CANDIDATES, len(rows)))
-            alive = alive[rows[alive] != query_rows[q]]
-            least = scores.min() if len(best) == k else -np.inf
-            partial = np.zeros(len(alive), kind)
+            partial = np.zeros((count, len(alive)), kind)
             for step, start in enumerate(starts):
                 part = slice(start, start + STEP_DIMENSIONS)
-                partial = partial + query[part] @ vectors[part, alive]
-                if step + 1 < len(starts) and least > -np.inf:
+                partial = partial + queries[part, some].T @ vectors[part, alive]
+                if step + 1 < len(starts):
                     # The margin covers rounding in the lengths.
-                    reach = partial + left_queries[step, q] * left_vectors[step, alive] * (1 + 1e-9) + 1e-6
-                    keep = reach >= least
-                    alive, partial = alive[keep], partial[keep]
-                    if not len(alive):
-                        break
-            best, scores = np.append(best, alive), np.append(scores, partial)
-            if len(best) > k:
-                top = np.lexsort((ids[best], -scores))[:k]
-                best, scores = best[top], scores[top]
-        found.append((q, order[best], scores.astype(np.int64)))
+                    reach = partial + np.outer(left_queries[step, some], left_vectors[step, alive]) * (1 + 1e-9) + 1e-6
+                    keep = (reach >= least[:, None]).any(axis=0)
+                    alive, partial = alive[keep], partial[:, keep]
+            for q in np.flatnonzero((partial >= least[:, None]).any(axis=1)):
+                near = (partial[q] >= least[q]) & (rows[alive] != query_rows[first + q])
+                places, scores = np.append(best[q][0], alive[near]), np.append(best[q][1], partial[q, near])
+                top = np.lexsort((ids[places], -scores))[:k]
+                best[q] = places[top], scores[top]
+                least[q] = scores[top[-1]] if len(top) == k else -np.inf
+        found += [(first + q, order[places], scores.astype(np.int64)) for q, (places, scores) in enumerate(best)]
     return found
 
 
