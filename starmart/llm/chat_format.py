@@ -34,8 +34,11 @@ adding an empty turn."""
 LEGAL = {(START, 0), (START, 1), (0, 1), (1, 2), (2, 1)}
 EMPTY_TURNS = {(START, 2): 1, (0, 2): 1}
 
+#: Among equally cheap repairs, those that end with an answer are best, then with a question.
+ENDS = (2, 1, 0, START)
+
 #: Rows of a segment, about.
-SEGMENT_ROWS = 20_000
+SEGMENT_ROWS = 5_000
 OPEN, CLOSE = "<|im_start|>{}\n", "<|im_end|>\n"
 
 
@@ -78,7 +81,7 @@ def repairs(roles: list[str | None], before: int = START, behind: int | None = N
     `behind` fixes the last state; without it, the cheapest one is taken, the first of equals.
     """
     total, ways = costs(roles, before)
-    state = min(STATES, key=total.__getitem__) if behind is None else behind
+    state = min(ENDS, key=total.__getitem__) if behind is None else behind
     found = []
     for way in reversed(ways):
         old, repair = way[state]
@@ -103,28 +106,29 @@ def rendered(text: str | None, before: int, role: int, repair: str, last: bool)
 def _summaries(segment: pd.DataFrame) -> pd.DataFrame:
     """Least costs through each conversation's turns in a segment."""
     rows, segment = [], segment.sort_values("place")
-    for conversation, turns in segment.groupby("conversation", sort=False):
-        roles = [r if r in ROLES else None for r in turns["role"]]
-        through = [cost for before in STATES for cost in costs(roles, before)[0]]
-        rows.append((conversation, int(turns["segment"].iloc[0]), through))
+    number = segment["segment"].iloc[0]
+    for conversation, turns in groupby(zip(segment["conversation"], segment["role"]), key=lambda r: r[0]):
+        roles = [r if r in ROLES else None for _, r in turns]
+        rows.append((conversation, number, [cost for before in STATES for cost in costs(roles, before)[0]]))
     return pd.DataFrame(rows, columns=["conversation", "segment", "through"])
 
 
 def _chain(summaries: pd.DataFrame) -> pd.DataFrame:
-    """States at the ends of one conversation's segments."""
-    summaries = summaries.sort_values("segment")
-    total, ways = [0.0 if s == START else inf for s in STATES], []
-    for through in summaries["through"]:
-        best = [min((total[old] + through[old * len(STATES) + new], old) for old in STATES) for new in STATES]
-        total = [cost for cost, _ in best]
-        ways.append([old for _, old in best])
-    state, ends = min(STATES, key=total.__getitem__), []
-    for way in reversed(ways):
-        ends.append((way[state], state))
-        state = way[state]
-    before, behind = zip(*ends[::-1])
-    last = [False] * (len(ends) - 1) + [True]
-    return summaries[["conversation", "segment"]].assign(before=before, behind=behind, last=last)
+    """States at the ends of each conversation's segments."""
+    rows = sorted(zip(summaries["conversation"], summaries["segment"], summaries["through"]), key=lambda r: r[:2])
+    found = []
+    for _, parts in groupby(rows, key=lambda r: r[0]):
+        parts = list(parts)
+        total, ways = [0.0 if s == START else inf for s in STATES], []
+        for _, _, through in parts:
+            best = [min((total[old] + through[old * len(STATES) + new], old) for old in STATES) for new in STATES]
+            total = [cost for cost, _ in best]
+            ways.append([old for _, old in best])
+        state, last = min(ENDS, key=total.__getitem__), True
+        for (conversation, segment, _), way in zip(reversed(parts), reversed(ways)):
+            found.append((conversation, segment, way[state], state, last))
+            state, last = way[state], False
+    return pd.DataFrame(found, columns=["conversation", "segment", "before", "behind", "last"])
 
 
 def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
@@ -141,12 +145,13 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
                          F.lower(F.trim(F.col(role))).alias("role"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
     given = scratch.save(given)
     order = ["hash", "turn", "role", "text", "row"]
-    ranged = given.repartitionByRange(max(1, ceil(given.count() / SEGMENT_ROWS)), *order).sortWithinPartitions(*order)
+    segments = max(1, ceil(given.count() / SEGMENT_ROWS))
+    ranged = given.repartitionByRange(segments, *order).sortWithinPartitions(*order)
     cut = scratch.save(ranged.select("*", F.spark_partition_id().alias("segment"), F.monotonically_increasing_id().alias("place")))
 
     narrow = cut.select(F.col("hash").alias("conversation"), "segment", "place", "role")
     summaries = scratch.save(narrow.groupBy("segment").applyInPandas(_summaries, "conversation long, segment int, through array<double>"))
-    ends = scratch.save(summaries.groupBy("conversation").applyInPandas(_chain, "conversation long, segment int, before int, behind int, last boolean"))
+    ends = scratch.save(summaries.groupBy(F.pmod("conversation", F.lit(segments))).applyInPandas(_chain, "conversation long, segment int, before int, behind int, last boolean"))
 
     def repair(segment: pd.DataFrame, bounds: pd.DataFrame) -> pd.DataFrame:
         segment = segment.sort_values("place")
