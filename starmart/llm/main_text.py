@@ -42,6 +42,18 @@ words links before before_links after after_links article other keep
     6   1.0     50          0.0    40         0.0       1     0    1
    35   0.3      1          0.0     0         0.0       1     0    1
     1   0.0      0          0.0     0         0.0       1     0    1
+    1   1.0      0          0.0     1         1.0       1     0    1
+    3   1.0      2          1.0     2         1.0       1     0    1
+    2   1.0      3          1.0    50         0.0       1     0    1
+   15   0.9      2          1.0     4         1.0       1     0    1
+   40   0.8      3          1.0     3         0.5       1     0    1
+    5   0.0      2          1.0     3         1.0       1     0    1
+    4   0.0     60          0.0     2         1.0       1     0    1
+    3   0.0      2          0.0     4         0.0       1     0    1
+    1   1.0     60          0.0     0         0.0       1     0    1
+    2   1.0      0          0.0    60         0.0       1     0    1
+    3   1.0     90          0.0     2         1.0       1     0    1
+   25   1.0     70          0.0    80         0.0       1     0    1
     1   1.0      0          0.0     1         1.0       0     0    0
     3   1.0      2          1.0     2         1.0       0     0    0
     2   1.0      3          1.0    50         0.0       0     0    0
@@ -50,6 +62,13 @@ words links before before_links after after_links article other keep
     5   0.0      2          1.0     3         1.0       0     0    0
     4   0.0     60          0.0     2         1.0       0     0    0
     3   0.0      2          0.0     4         0.0       0     0    0
+    1   1.0     60          0.0     0         0.0       0     0    0
+    2   1.0      0          0.0    60         0.0       0     0    0
+    3   1.0     90          0.0     2         1.0       0     0    0
+   25   1.0     70          0.0    80         0.0       0     0    0
+   60   0.0      2          0.0     1         1.0       0     0    1
+   45   0.0     90          0.0     2         1.0       0     0    1
+   25   0.0     50          0.0     3         1.0       0     0    1
     7   0.0      2          1.0    55         0.0       0     0    1
     6   0.0     40          0.0    70         0.0       0     0    1
     2   0.0     35          0.0    45         0.1       0     0    1

@@ -113,4 +113,4 @@ def test_no_documents(spark):
 def test_components_of_a_long_chain(spark):
     links = spark.range(300).selectExpr("id AS a", "id + 1 AS b").union(spark.range(1000, 1040).selectExpr("id AS a", "1000L AS b"))
     found = {r.node: r.component for r in components(links, Scratch(spark, "test")).collect()}
-    assert found == {n: 0 for n in range(301)} | {n: 1000 for n in range(1000, 1040)} - {} if len(found) == 341 else False
+    assert found == {n: 0 for n in range(301)} | {n: 1000 for n in range(1000, 1040)}
