@@ -153,6 +153,18 @@ def marts_refresh(star_tables: Mapping[str, DataFrame], warehouse: Warehouse) ->
     return mart_report(warehouse)
 
 
+def warehouse_refresh(staging: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the star and the marts under their fixed names; returns the rows of all 13 tables.
+
+    Every name leads to a complete version throughout. Versions that an earlier refresh by the
+    same `warehouse` object wrote are deleted once all tables have their new one.
+    """
+    star_build(staging, warehouse)
+    marts_refresh(read_star(warehouse), warehouse)
+    warehouse.remove_replaced()
+    return row_counts(warehouse.spark, [(name, warehouse.table(name)) for name in [*S.STAR_TABLES, *S.MARTS]])
+
+
 def csv_to_marts(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Export files to staging (quarantining bad records), staging to star, star to marts.
 

@@ -31,18 +31,21 @@ def _year_month(date_key: str = "date_key") -> list:
     return [K.year_of_key(date_key).alias("year"), K.month_of_key(date_key).alias("month")]
 
 
-def sales_by_category_month(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Revenue, units and distinct orders per (product category, year, month).
+def _orders_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Revenue and units per (product, month, order), labelled with the product's category.
 
-    Fact lines are first combined per (product, month, order), which shrinks the rows that meet
-    the product dimension; the category then groups them, counting an order once per group.
+    Combining the lines first shrinks the rows that meet the product dimension.
     """
     per_order = fact.groupBy("product_id", *_year_month(), "sale_id").agg(
         M.exact_sum("total_price").alias("_revenue"), M.units_total("sale_quantity").alias("_units")
     )
-    categories = _labels(dim_product, "product_id", product_category="category")
+    return per_order.join(_labels(dim_product, "product_id", product_category="category"), "product_id", "left")
+
+
+def sales_by_category_month(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Revenue, units and distinct orders per (product category, year, month)."""
     return (
-        per_order.join(categories, "product_id", "left")
+        _orders_by_category(fact, dim_product)
         .groupBy("product_category", "year", "month")
         .agg(
             F.sum("_revenue").cast("double").alias("revenue"),
@@ -52,6 +55,28 @@ def sales_by_category_month(fact: DataFrame, dim_product: DataFrame) -> DataFram
     )
 
 
+def sales_by_category_month_rollup(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Revenue and distinct orders at three levels: category and month, category, and total.
+
+    Orders are counted anew at each level. Products without a category form one of their own,
+    which `level` tells from the total.
+    """
+    columns = ["product_category", "year", "month"]
+    level = (
+        F.when(F.grouping("product_category") == 1, "total").when(F.grouping("year") == 1, "category").otherwise("month")
+    )
+    return (
+        _orders_by_category(fact, dim_product)
+        .groupingSets([columns, ["product_category"], []], *columns)
+        .agg(
+            level.alias("level"),
+            F.sum("_revenue").cast("double").alias("revenue"),
+            M.distinct_count("sale_id").alias("orders_cnt"),
+        )
+        .select("level", *columns, "revenue", "orders_cnt")
+    )
+
+
 def sales_by_store_country_month(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Revenue and distinct orders per (store country, year, month); nameless stores are NULL."""
     per_order = fact.groupBy("store_key", *_year_month(), "sale_id").agg(

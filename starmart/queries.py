@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schema as S
-from starmart.plans import checks, incremental, marts, merges, pipeline, reports, star
+from starmart.plans import checks, customers, incremental, marts, merges, pipeline, reports, star
 from starmart.sources.export_records import parse_export_records, well_formed
 from starmart.sources.inputs import read_export_records, read_manifest, read_staging
 from starmart.sources.warehouse import Warehouse
@@ -157,6 +157,34 @@ def order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.order_value_quantiles(s["fact_sales"], s["dim_product"])
 
 
+def mart_sales_by_category_month_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per category and month with totals, written as a mart."""
+    s, name = _star(spark, folder), "mart_sales_by_category_month_rollup"
+    warehouse = new_warehouse(spark, name)
+    warehouse.ensure(name, S.CATEGORY_MONTH_ROLLUP)
+    plan = reports.sales_by_category_month_rollup(s["fact_sales"], s["dim_product"])
+    return warehouse.reload(plan, name, sort_by=("level", "product_category", "year", "month"))
+
+
+def reused_order_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.reused_order_ids(_star(spark, folder)["fact_sales"])
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_cohort_retention(_star(spark, folder)["fact_sales"])
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    fact = _star(spark, folder)["fact_sales"]
+    return customers.customer_rfm_scores(fact, new_warehouse(spark, "customer_rfm_scores"))
+
+
+def dim_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every customer, written as a table."""
+    history = customers.dim_customer_history(read_staging(spark, folder))
+    return new_warehouse(spark, "dim_customer_history").replace(history, "dim_customer_history")
+
+
 def surrogate_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return reports.surrogate_key_collisions(read_staging(spark, folder))
 
@@ -223,6 +251,18 @@ def marts_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.marts_refresh(pipeline.read_star(warehouse), warehouse)
 
 
+def scheduled_warehouse_refresh(spark: SparkSession, folder: str, database: str = "starmart") -> DataFrame:
+    """Two refreshes of the tables in `database`: of the staging table, then with the export files added.
+
+    Returns the rows found under each table's name after the first and after the second.
+    """
+    warehouse = Warehouse(spark, database)
+    staging = read_staging(spark, folder)
+    first = warehouse.replace(pipeline.warehouse_refresh(staging, warehouse), "first_refresh")
+    final = pipeline.warehouse_refresh(staging.unionByName(_new_batch(spark, folder)), warehouse)
+    return first.withColumnRenamed("row_count", "first_rows").join(final.withColumnRenamed("row_count", "final_rows"), "table_name")
+
+
 def marts_published_check(spark: SparkSession, folder: str) -> DataFrame:
     """Refreshes the marts, then checks that all six exist and counts their rows."""
     warehouse = new_warehouse(spark, "marts_published_check")
@@ -285,6 +325,11 @@ def dim_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return _dimension_upsert(spark, folder, "dim_customer")
 
 
+def dim_seller_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller dimension of the staging table with the export files' rows merged in (twice)."""
+    return _dimension_upsert(spark, folder, "dim_seller")
+
+
 def dim_product_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Product dimension of the staging table with the export files' rows merged in (twice)."""
     return _dimension_upsert(spark, folder, "dim_product")

@@ -74,6 +74,11 @@ STAGING = struct(
 
 STAGING_COLUMNS = STAGING.names
 
+# Sales per product category and month, with a total for each category and one over all.
+CATEGORY_MONTH_ROLLUP = struct(
+    ("level", STR), ("product_category", STR), ("year", INT), ("month", INT), ("revenue", DBL), ("orders_cnt", LONG)
+)
+
 # Raw export records: one row per CSV record of a delivered file.
 EXPORT_RECORDS = struct(("file_name", STR), ("record_no", LONG), ("record", STR))
 

@@ -53,6 +53,7 @@ class Warehouse:
         self.database = database
         base = root or spark.conf.get("spark.sql.warehouse.dir")
         self.root = base.rstrip("/")
+        self._written: dict[str, list[str]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     # ------------------------------------------------------------------ naming
@@ -88,6 +89,7 @@ class Warehouse:
             # sort key, which keeps Parquet min/max statistics tight for data skipping.
             out = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
         out.write.mode("errorifexists").parquet(location)
+        self._written.setdefault(table, []).append(location)
         return location
 
     def _create(self, table: str, schema: T.StructType, location: str, properties: dict[str, str]) -> None:
@@ -158,6 +160,15 @@ class Warehouse:
         self._create(table, schema, location, dict(properties or {}))
         return True
 
+    def remove_replaced(self) -> None:
+        """Delete the snapshots that this object wrote and has replaced since.
+
+        Snapshots of other runs stay: they may still be in use, and are for their owner to clear.
+        """
+        for locations in self._written.values():
+            while len(locations) > 1:
+                _delete_folder(self.spark, locations.pop(0))
+
     def reload(self, df: DataFrame, table: str, *, sort_by: Sequence[str] = ()) -> DataFrame:
         """Replace the rows of an existing table but keep its definition (columns, properties).
 
@@ -172,6 +183,11 @@ class Warehouse:
         return self.table(table)
 
 
+def _delete_folder(spark: SparkSession, location: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def row_counts(spark: SparkSession, tables: Iterable[tuple[str, DataFrame]], name_column: str = "table_name") -> DataFrame:
     """One row per (name, table): the table's row count, computed by Spark from the table."""
     parts = [

@@ -193,3 +193,50 @@ per_mart AS (
 SELECT mart_name, mart_revenue, fact_revenue,
        abs(mart_revenue - fact_revenue) <= abs(fact_revenue) * 1e-9 AS reconciles
 FROM per_mart, total"""
+
+REUSED_ORDER_IDS = f"""WITH {_FACT}
+SELECT sale_id, count(DISTINCT customer_id) AS customers, count(*) AS row_count,
+       CAST(sum(total_price) AS DOUBLE) AS revenue
+FROM fact GROUP BY sale_id HAVING count(DISTINCT customer_id) >= 2"""
+
+CUSTOMER_COHORT_RETENTION = f"""WITH {_FACT},
+lines AS (SELECT customer_id, year * 12 + month - 1 AS m, total_price FROM fact WHERE customer_id IS NOT NULL),
+firsts AS (SELECT customer_id, min(m) AS c FROM lines GROUP BY customer_id),
+sizes AS (SELECT c, count(*) AS n FROM firsts GROUP BY c)
+SELECT make_date(c // 12, c % 12 + 1, 1) AS cohort_month, m - c AS months_since, n AS cohort_size,
+       count(DISTINCT customer_id) AS customers, count(DISTINCT customer_id) / n AS retention,
+       CAST(sum(total_price) AS DOUBLE) AS revenue
+FROM lines JOIN firsts USING (customer_id) JOIN sizes USING (c) GROUP BY c, m, n"""
+
+CUSTOMER_RFM_SCORES = f"""WITH {_FACT},
+buyers AS (
+  SELECT customer_id, max(make_date(year, month, date_key % 100)) AS last_sale,
+         count(DISTINCT sale_id) AS orders_cnt, sum(total_price) AS spent
+  FROM fact WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT customer_id, last_sale, orders_cnt, CAST(spent AS DOUBLE) AS total_spent,
+       1 + 5 * (rank() OVER (ORDER BY last_sale) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY orders_cnt) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY spent NULLS FIRST) - 1) // count(*) OVER () AS monetary_score
+FROM buyers"""
+
+DIM_CUSTOMER_HISTORY = f"""WITH picked AS (
+  SELECT sale_customer_id AS customer_id, sale_date AS valid_from,
+         {{{", ".join(f"'{out}': {src}" for out, src in _CUSTOMER)}}} AS attributes,
+         row_number() OVER (PARTITION BY sale_customer_id, sale_date ORDER BY id DESC NULLS LAST,
+                            {", ".join(f"{src} ASC NULLS LAST" for _, src in _CUSTOMER)}) AS pick
+  FROM mock_data WHERE sale_customer_id IS NOT NULL),
+days AS (SELECT *, max(valid_from) OVER (PARTITION BY customer_id) AS latest FROM picked WHERE pick = 1),
+steps AS (
+  SELECT *, row_number() OVER w AS day, lag(attributes) OVER w AS before
+  FROM days WHERE valid_from IS NOT NULL OR latest IS NULL
+  WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from))
+SELECT customer_id, valid_from,
+       CAST(lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) - 1 AS DATE) AS valid_to,
+       {", ".join(f"attributes.{out} AS {out}" for out, _ in _CUSTOMER)}
+FROM steps WHERE day = 1 OR attributes IS DISTINCT FROM before"""
+
+MART_SALES_BY_CATEGORY_MONTH_ROLLUP = f"""WITH {_FACT},
+lines AS (SELECT f.*, p.category AS product_category FROM fact f LEFT JOIN ({DIM_PRODUCT}) p ON f.product_id = p.product_id)
+SELECT CASE WHEN grouping(product_category) = 1 THEN 'total' WHEN grouping(year) = 1 THEN 'category' ELSE 'month' END AS level,
+       product_category, year, month, CAST(sum(total_price) AS DOUBLE) AS revenue, count(DISTINCT sale_id) AS orders_cnt
+FROM lines GROUP BY GROUPING SETS ((product_category, year, month), (product_category), ())"""

@@ -26,6 +26,11 @@ CASES = {
     "sales_by_customer_country": (Q.sales_by_customer_country, sql.SALES_BY_CUSTOMER_COUNTRY),
     "customer_attribute_conflicts": (Q.customer_attribute_conflicts, sql.CUSTOMER_ATTRIBUTE_CONFLICTS),
     "duplicate_stage_rows": (Q.duplicate_stage_rows, sql.DUPLICATE_STAGE_ROWS),
+    "mart_sales_by_category_month_rollup": (Q.mart_sales_by_category_month_rollup, sql.MART_SALES_BY_CATEGORY_MONTH_ROLLUP),
+    "reused_order_ids": (Q.reused_order_ids, sql.REUSED_ORDER_IDS),
+    "customer_cohort_retention": (Q.customer_cohort_retention, sql.CUSTOMER_COHORT_RETENTION),
+    "customer_rfm_scores": (Q.customer_rfm_scores, sql.CUSTOMER_RFM_SCORES),
+    "dim_customer_history": (Q.dim_customer_history, sql.DIM_CUSTOMER_HISTORY),
     "stage_null_profile": (Q.stage_null_profile, sql.STAGE_NULL_PROFILE),
     "stage_rowcount_check": (Q.stage_rowcount_check, sql.STAGE_ROWCOUNT_CHECK),
     "fact_reconcile_check": (Q.fact_reconcile_check, sql.FACT_RECONCILE_CHECK),
