@@ -23,6 +23,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.columns import let
 from starmart.llm.scratch import Scratch
 
 SIMILARITY = 0.8
@@ -42,11 +43,17 @@ def text_shingles(text: Column) -> Column:
     """Hashes of a text's five-word shingles in order; none if it has fewer than five words."""
     words = F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
     hashes = F.transform(words, lambda w: F.xxhash64(w))
-    # Each doubling step joins what starts at a word with what starts 1, then 2 words later.
-    pairs = F.zip_with(hashes, F.slice(hashes, 2, 1 << 30), lambda a, b: F.xxhash64(a, b))
-    fours = F.zip_with(pairs, F.slice(pairs, 3, 1 << 30), lambda a, b: F.xxhash64(a, b))
-    fives = F.zip_with(fours, F.slice(hashes, 5, 1 << 30), lambda a, b: F.xxhash64(a, b))
-    return F.slice(fives, 1, F.greatest(F.size(hashes) - (SHINGLE_WORDS - 1), F.lit(0)))
+
+    def joined(left: Column, right: Column, words_on: int) -> Column:
+        """What starts at each word, joined with what starts so many words later."""
+        return F.zip_with(left, F.slice(right, words_on + 1, 1 << 30), lambda a, b: F.xxhash64(a, b))
+
+    def fives(h: Column) -> Column:
+        whole = F.greatest(F.size(h) - (SHINGLE_WORDS - 1), F.lit(0))
+        return let(joined(h, h, 1), lambda pairs: F.slice(joined(joined(pairs, pairs, 2), h, 4), F.lit(1), whole))
+
+    # Spark would compute the hashes anew for each of their uses.
+    return let(hashes, fives)
 
 
 def _small(table: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ One projection does it all. Texts aren't shuffled, and texts without such values
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.columns import let
+
 _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 _NAME = r"[\p{L}\p{N}_%+-]{1,64}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|\d?\d)"
@@ -37,11 +37,6 @@ TURNS = 8
 FIRST_DAY, DAY_HALVES = "1900-01-01", (250, 292)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _hash(key: str, *parts: Column) -> Column:
     """A number below 2^60 from the key and the parts."""
     return F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), *[p.cast("string") for p in parts]), 256), 1, 15), 16, 10).cast("long")
@@ -97,17 +92,17 @@ def _card(value: Column, key: str) -> Column:
     def other(digits: Column) -> Column:
         inner = _permuted_digits(F.substr(digits, F.lit(2), F.length(digits) - 2), key)
         body = F.concat(F.substr(digits, F.lit(1), F.lit(1)), inner)
-        whole = _let(body, lambda b: F.concat(b, F.pmod(-check_sum(F.concat(b, F.lit("0"))), F.lit(10)).cast("string")))
+        whole = let(body, lambda b: F.concat(b, F.pmod(-check_sum(F.concat(b, F.lit("0"))), F.lit(10)).cast("string")))
         return F.when(check_sum(digits) % 10 == 0, _refilled(value, whole))
 
-    return _let(_digits(value), other)
+    return let(_digits(value), other)
 
 
 def _phone(value: Column, key: str) -> Column:
     """Permutes the number behind the country code."""
     code = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ .(-])|\+\d)?", 0)
     rest = F.substr(value, F.length(code) + 1)
-    return F.concat(code, _let(rest, lambda r: _refilled(r, _permuted_digits(_digits(r), key))))
+    return F.concat(code, let(rest, lambda r: _refilled(r, _permuted_digits(_digits(r), key))))
 
 
 def _ssn(value: Column, key: str) -> Column:
@@ -120,13 +115,13 @@ def _ssn(value: Column, key: str) -> Column:
         return F.format_string("%03d-%02d-%04d", place + 1 + (place >= 665).cast("int"), F.floor(n / 9999) % 99 + 1, n % 9999 + 1)
 
     valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
-    return F.when(valid, _let(permuted(number, F.lit(898 * 99), F.lit(9999), key), written))
+    return F.when(valid, let(permuted(number, F.lit(898 * 99), F.lit(9999), key), written))
 
 
 def _ip(value: Column, key: str) -> Column:
     number = F.aggregate(F.split(value, r"\."), F.lit(0).cast("long"), lambda n, octet: n * 256 + octet.cast("long"))
     written = lambda n: F.concat_ws(".", *[(F.shiftright(n, k) % 256).cast("string") for k in (24, 16, 8, 0)])
-    return _let(permuted(number, F.lit(1 << 16), F.lit(1 << 16), key), written)
+    return let(permuted(number, F.lit(1 << 16), F.lit(1 << 16), key), written)
 
 
 def _date(value: Column, key: str) -> Column:
