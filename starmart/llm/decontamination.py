@@ -39,21 +39,26 @@ RARE = 8
 BROADCAST_ROWS = 1_000_000
 
 
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), r"\s+"), "")
+
+
+def _fives(words: Column) -> Column:
+    """Each five words in a row as a struct; none if there are fewer than five."""
+    whole = F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(0))
+    return F.arrays_zip(*[F.slice(words, k + 1, whole).alias(f"word{k}") for k in range(SHINGLE_WORDS)])
+
+
 def text_shingles(text: Column) -> Column:
     """Hashes of a text's five-word shingles in order; none if it has fewer than five words."""
-    words = F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-
-    def joined(left: Column, right: Column, words_on: int) -> Column:
-        """What starts at each word, joined with what starts so many words later."""
-        return F.zip_with(left, F.slice(right, words_on + 1, 1 << 30), lambda a, b: F.xxhash64(a, b))
+    hashed = lambda five: F.xxhash64(*[five[f"word{k}"] for k in range(SHINGLE_WORDS)])
+    return let(_words(text), lambda words: F.transform(_fives(words), hashed))
 
-    def fives(h: Column) -> Column:
-        whole = F.greatest(F.size(h) - (SHINGLE_WORDS - 1), F.lit(0))
-        return let(joined(h, h, 1), lambda pairs: F.slice(joined(joined(pairs, pairs, 2), h, 4), F.lit(1), whole))
 
-    # Spark would compute the hashes anew for each of their uses.
-    return let(hashes, fives)
+def shingle_rows(texts: DataFrame, key: str, text: str) -> DataFrame:
+    """`key` and `shingle` for each of `text_shingles`, in generated code all through."""
+    fives = texts.select(key, _words(F.col(text)).alias("words")).select(key, F.inline(_fives(F.col("words"))))
+    return fives.select(key, F.xxhash64(*[f"word{k}" for k in range(SHINGLE_WORDS)]).alias("shingle"))
 
 
 def _small(table: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text
 
     # Texts that share a shingle with an item, once each.
     keyed = docs.select(F.md5(F.col(text_column).cast("binary")).alias("text_key"), F.col(text_column).alias("text"))
-    met = keyed.select("text_key", F.explode(text_shingles(F.col("text"))).alias("shingle")).join(weights.select("shingle"), "shingle", "left_semi")
+    met = shingle_rows(keyed, "text_key", "text").join(weights.select("shingle"), "shingle", "left_semi")
     met = _small(scratch.save(met.select("text_key").distinct()))
     suspects = keyed.join(met, "text_key").groupBy("text_key").agg(F.first("text").alias("text"))
     suspects = scratch.save(suspects.select("text_key", text_shingles(F.col("text")).alias("shingles")))
