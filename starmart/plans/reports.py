@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,8 @@ from starmart.plans import star
 HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most n / accuracy (here 0.01% of a group).
 QUANTILE_ACCURACY = 10000
+#: Companions that products_bought_together names for each product.
+COMPANIONS = 5
 
 
 def _labels(dimension: DataFrame, key: str, **named: str) -> DataFrame:
@@ -105,6 +107,32 @@ def sales_by_customer_country(fact: DataFrame, dim_customer: DataFrame) -> DataF
     )
 
 
+def products_bought_together(fact: DataFrame) -> DataFrame:
+    """For each product, the other products that most orders hold together with it.
+
+    Each pair of an order is counted once and then read from both sides. Tasks keep only their
+    best companions of a product before the ranking shuffles them, so the bestseller, sold with
+    nearly everything, gathers few rows in one task.
+    """
+    baskets = fact.where("product_id IS NOT NULL").select("sale_id", "product_id").distinct()
+    others = baskets.withColumnRenamed("product_id", "other_product_id")
+    pairs = (
+        baskets.join(others, "sale_id")
+        .where("product_id < other_product_id")
+        .groupBy("product_id", "other_product_id")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    a, b = F.col("product_id"), F.col("other_product_id")
+    sides = [F.struct(x.alias("product_id"), y.alias("other_product_id")) for x, y in ((a, b), (b, a))]
+    both = pairs.select(F.inline(F.array(*sides)), "orders_together")
+    best = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "other_product_id")
+    ranked = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= COMPANIONS)
+    orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+    return ranked.join(orders, "product_id").select(
+        "product_id", "rank", "other_product_id", "orders_together", (F.col("orders_together") / F.col("_orders")).alias("share")
+    )
+
+
 def _estimate(column: str) -> F.Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), HLL_LG_K)).cast("double")
 

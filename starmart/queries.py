@@ -166,6 +166,11 @@ def mart_sales_by_category_month_rollup(spark: SparkSession, folder: str) -> Dat
     return warehouse.reload(plan, name, sort_by=("level", "product_category", "year", "month"))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's five most frequent companions in orders, for shop placement and recommendations."""
+    return reports.products_bought_together(_star(spark, folder)["fact_sales"])
+
+
 def reused_order_ids(spark: SparkSession, folder: str) -> DataFrame:
     return customers.reused_order_ids(_star(spark, folder)["fact_sales"])
 

@@ -199,6 +199,16 @@ SELECT sale_id, count(DISTINCT customer_id) AS customers, count(*) AS row_count,
        CAST(sum(total_price) AS DOUBLE) AS revenue
 FROM fact GROUP BY sale_id HAVING count(DISTINCT customer_id) >= 2"""
 
+PRODUCTS_BOUGHT_TOGETHER = f"""WITH {_FACT},
+baskets AS (SELECT DISTINCT sale_id, product_id FROM fact WHERE product_id IS NOT NULL),
+pairs AS (
+  SELECT a.product_id, b.product_id AS other_product_id, count(*) AS orders_together
+  FROM baskets a JOIN baskets b ON a.sale_id = b.sale_id AND a.product_id <> b.product_id GROUP BY ALL)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY orders_together DESC, other_product_id) AS rank,
+       other_product_id, orders_together,
+       orders_together / (SELECT count(*) FROM baskets o WHERE o.product_id = pairs.product_id) AS share
+FROM pairs QUALIFY rank <= 5"""
+
 CUSTOMER_COHORT_RETENTION = f"""WITH {_FACT},
 lines AS (SELECT customer_id, year * 12 + month - 1 AS m, total_price FROM fact WHERE customer_id IS NOT NULL),
 firsts AS (SELECT customer_id, min(m) AS c FROM lines GROUP BY customer_id),

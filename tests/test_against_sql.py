@@ -27,6 +27,7 @@ CASES = {
     "customer_attribute_conflicts": (Q.customer_attribute_conflicts, sql.CUSTOMER_ATTRIBUTE_CONFLICTS),
     "duplicate_stage_rows": (Q.duplicate_stage_rows, sql.DUPLICATE_STAGE_ROWS),
     "mart_sales_by_category_month_rollup": (Q.mart_sales_by_category_month_rollup, sql.MART_SALES_BY_CATEGORY_MONTH_ROLLUP),
+    "products_bought_together": (Q.products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER),
     "reused_order_ids": (Q.reused_order_ids, sql.REUSED_ORDER_IDS),
     "customer_cohort_retention": (Q.customer_cohort_retention, sql.CUSTOMER_COHORT_RETENTION),
     "customer_rfm_scores": (Q.customer_rfm_scores, sql.CUSTOMER_RFM_SCORES),
