@@ -1,16 +1,21 @@
 """Find documents that hold passages of a benchmark, by built-in Spark functions alone.
 
-A document is contaminated if a window of it, as long as a benchmark item, has a weighted
-similarity of 0.8 or more to that item over five-word shingles. The search narrows in steps:
+A document is contaminated if a window of it, as long as a benchmark item, has a similarity of
+0.8 or more to that item over five-word shingles. The search narrows in steps:
 
 1. Documents that share no shingle with the benchmark can't match and leave at once.
 2. Where a shingle agrees, the item's own position tells where a window would start. Windows
    start there and up to a shingle's length beside it, which covers inserted or missing words.
-3. Each window and each item gets a SimHash fingerprint of 63 bits. Seven blocks of nine bits
+3. Each item, and what each window has of the benchmark, gets a SimHash fingerprint of 63 bits.
+   Seven blocks of nine bits
    index them. Within a distance of 20 bits, some block differs in at most two, so meeting on
    the blocks' values and all values two bits away finds every fingerprint in that radius.
-4. The exact similarity of shingle multisets decides. A shingle that many items share, such as
-   a stock phrase, weighs less than one that only one item has.
+4. The exact similarity of shingle multisets decides. It is weighted: a shingle that many
+   different items share, such as a stock phrase, weighs less than one that only one item has,
+   and what a window has in place of an item's shingles weighs as much as they do. Once half
+   the weight agrees, more than stock phrases is shared, and the plain similarity is enough too.
+
+Items with equal words are one item with several ids, so repeated rows don't make text common.
 
 The benchmark's own tables are broadcast while they are small and joined by shuffling beyond
 that. Documents travel by a digest of the text, so copies are examined once.
@@ -35,6 +40,10 @@ BITS = BLOCKS * BLOCK_BITS
 RADIUS = BLOCKS * (BLOCK_CHANGES + 1) - 1
 #: Weight of a shingle that one item has; it is divided by the number of items that share it.
 RARE = 8
+#: Weighted similarity from which the plain one counts as well.
+MORE_THAN_PHRASES = 0.5
+#: Fingerprints count the root of a weight, in so many steps to the unit.
+ROOT_STEPS = 12
 #: Benchmark tables of up to so many rows (of at most 40 bytes) are broadcast.
 BROADCAST_ROWS = 1_000_000
 
@@ -67,18 +76,21 @@ def _small(table: DataFrame) -> DataFrame:
 
 
 def _fingerprints(shingles: DataFrame, *key: str) -> DataFrame:
-    """SimHash of each key's weighted shingles (`shingle`, `weight`), as `fingerprint`.
+    """SimHash of each key's shingles (`shingle`, `weight`, `n`), as `fingerprint`, and their whole weight, as `mass`.
 
-    Two bits' counters share each of the 32 sums, in the halves of a long.
+    Roots of weights make the angle between two fingerprints follow the share of weight that
+    agrees. Two bits' counters share each of the 32 sums, in the halves of a long.
     """
     halves = 0x0000000100000001
-    sums = [F.sum(F.shiftrightunsigned("shingle", k).bitwiseAND(F.lit(halves)) * F.col("weight")).alias(f"s{k}") for k in range(32)]
-    counted = shingles.groupBy(*key).agg(F.sum("weight").alias("all"), *sums)
+    mass = F.col("weight") * F.col("n")
+    rooted = shingles.withColumn("mass", mass).withColumn("root", F.round(F.sqrt(mass) * ROOT_STEPS).cast("long"))
+    sums = [F.sum(F.shiftrightunsigned("shingle", k).bitwiseAND(F.lit(halves)) * F.col("root")).alias(f"s{k}") for k in range(32)]
+    counted = rooted.groupBy(*key).agg(F.sum("mass").alias("mass"), F.sum("root").alias("all"), *sums)
     fingerprint = F.lit(0).cast("long")
     for bit in range(BITS):
         ones = F.shiftrightunsigned(f"s{bit % 32}", 32) if bit >= 32 else F.col(f"s{bit}").bitwiseAND(F.lit(0xFFFFFFFF))
         fingerprint = fingerprint + F.when(ones * 2 > F.col("all"), F.lit(1 << bit)).otherwise(F.lit(0))
-    return counted.select(*key, fingerprint.alias("fingerprint"))
+    return counted.select(*key, "mass", fingerprint.alias("fingerprint"))
 
 
 def _blocks(fingerprint: Column, changes: int) -> Column:
@@ -100,8 +112,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text
     """
     scratch = Scratch(docs.sparkSession, "decontamination")
     items = benchmark.select(F.col(item_id).alias("item_id"), text_shingles(F.col(item_text)).alias("shingles")).where(F.size("shingles") > 0)
-    items = scratch.save(items.withColumn("item", F.monotonically_increasing_id()).withColumn("length", F.size("shingles")))
-    placed = items.select("item", "length", F.posexplode("shingles").alias("offset", "shingle"))
+    items = scratch.save(items.withColumn("item", F.xxhash64("shingles")))
+    different = items.select("item", F.size("shingles").alias("length"), "shingles").distinct()
+    placed = scratch.save(different.select("item", "length", F.posexplode("shingles").alias("offset", "shingle")))
     weights = placed.groupBy("shingle").agg((F.lit(RARE) / F.countDistinct("item")).cast("long").alias("weight"))
     weights = _small(scratch.save(weights.withColumn("weight", F.greatest("weight", F.lit(1)))))
 
@@ -119,34 +132,40 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text
     beside = F.explode(F.sequence(F.lit(1 - SHINGLE_WORDS), F.lit(SHINGLE_WORDS - 1)))
     starts = hits.select("text_key", "length", "n", "start", beside.alias("shift"))
     inside = F.greatest(F.least(F.col("start") + F.col("shift"), F.col("n") - F.col("length")), F.lit(0))
-    windows = scratch.save(starts.select("text_key", "length", inside.alias("start")).distinct())
+    size = F.least("n", "length").alias("size")
+    windows = scratch.save(starts.select("text_key", "length", size, inside.alias("start")).distinct())
     cut = windows.join(suspects, "text_key").select(
-        "text_key", "length", "start", F.explode(F.slice("shingles", F.col("start") + 1, F.col("length"))).alias("shingle"))
-    weighed = cut.join(weights, "shingle", "left").withColumn("weight", F.coalesce("weight", F.lit(RARE)))
-    counted = weighed.groupBy("text_key", "length", "start", "shingle", "weight").agg(F.count("*").alias("n"))
+        "text_key", "length", "size", "start", F.explode(F.slice("shingles", F.col("start") + 1, F.col("length"))).alias("shingle"))
+    counted = cut.join(weights, "shingle").groupBy("text_key", "length", "size", "start", "shingle", "weight").agg(F.count("*").alias("n"))
     counted = scratch.save(counted)
 
     item_counts = placed.join(weights, "shingle").groupBy("item", "length", "shingle", "weight").agg(F.count("*").alias("n"))
     item_counts = scratch.save(item_counts)
-    times = F.col("weight") * F.col("n")
-    of_windows = _fingerprints(counted.withColumn("weight", times), "text_key", "length", "start")
-    of_items = _fingerprints(item_counts.withColumn("weight", times), "item", "length")
-    index = of_items.select("item", "length", F.col("fingerprint").alias("item_fingerprint"), _blocks(F.col("fingerprint"), BLOCK_CHANGES).alias("block"))
+    of_windows = _fingerprints(counted, "text_key", "length", "start")
+    of_items = _fingerprints(item_counts, "item", "length")
+    index = of_items.select("item", "length", F.col("mass").alias("item_mass"), F.col("fingerprint").alias("item_fingerprint"),
+                            _blocks(F.col("fingerprint"), BLOCK_CHANGES).alias("block"))
     index = _small(scratch.save(index))
+    # A window with too little of the benchmark's text can't reach the similarity.
+    enough = F.col("mass") >= F.col("item_mass") * min(least, MORE_THAN_PHRASES)
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS
     blocked = of_windows.select("*", _blocks(F.col("fingerprint"), 0).alias("block"))
-    pairs = scratch.save(blocked.join(index, ["length", "block"]).where(near).select("text_key", "length", "start", "item").distinct())
+    pairs = blocked.join(index, ["length", "block"]).where(enough & near)
+    pairs = scratch.save(pairs.select("text_key", "length", "start", "item", "item_mass").distinct())
 
     # Exact similarity: what both have, over all that either has.
     theirs = item_counts.select("item", "shingle", F.col("n").alias("item_n"))
+    both = F.least("n", "item_n")
     shared = pairs.join(counted, ["text_key", "length", "start"]).join(_small(theirs), ["item", "shingle"])
-    shared = shared.groupBy("text_key", "length", "start", "item").agg(F.sum(F.least("n", "item_n") * F.col("weight")).alias("shared"))
-    window_sums = counted.groupBy("text_key", "length", "start").agg(F.sum(times).alias("window_all"))
-    item_sums = _small(scratch.save(item_counts.groupBy("item").agg(F.sum(times).alias("item_all"))))
-    scored = shared.join(window_sums, ["text_key", "length", "start"]).join(item_sums, "item")
-    similarity = F.col("shared") / (F.col("window_all") + F.col("item_all") - F.col("shared"))
-    best = scored.groupBy("text_key", "item").agg(F.max(similarity).alias("similarity")).where(F.col("similarity") >= least)
-    return scratch.save(best.join(items.select("item", "item_id"), "item").select("text_key", "item_id", "similarity"))
+    shared = shared.groupBy("text_key", "length", "size", "start", "item", "item_mass").agg(
+        F.sum(both).alias("shared"), F.sum(both * F.col("weight")).alias("shared_mass"))
+    missing, foreign = F.col("length") - F.col("shared"), F.col("size") - F.col("shared")
+    replaced = (F.col("item_mass") - F.col("shared_mass")) * (1 + foreign / F.greatest(missing, F.lit(1)))
+    weighted = F.col("shared_mass") / (F.col("shared_mass") + replaced)
+    plain = F.col("shared") / (F.col("shared") + missing + foreign)
+    similarity = F.greatest(weighted, F.when(weighted >= MORE_THAN_PHRASES, plain))
+    best = shared.groupBy("text_key", "item").agg(F.max(similarity).alias("similarity")).where(F.col("similarity") >= least)
+    return scratch.save(best.join(items.select("item", "item_id").distinct(), "item").select("text_key", "item_id", "similarity"))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", **options) -> DataFrame:
