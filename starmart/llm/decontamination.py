@@ -7,9 +7,9 @@ A document is contaminated if a window of it, as long as a benchmark item, has a
 2. Where a shingle agrees, the item's own position tells where a window would start. Windows
    start there and up to a shingle's length beside it, which covers inserted or missing words.
 3. Each item, and what each window has of the benchmark, gets a SimHash fingerprint of 63 bits.
-   Seven blocks of nine bits
-   index them. Within a distance of 20 bits, some block differs in at most two, so meeting on
-   the blocks' values and all values two bits away finds every fingerprint in that radius.
+   Seven blocks of nine bits index them. Within a distance of 20 bits, some block differs in at
+   most two, so meeting on the blocks' values and all values two bits away finds every
+   fingerprint in that radius.
 4. The exact similarity of shingle multisets decides. It is weighted: a shingle that many
    different items share, such as a stock phrase, weighs less than one that only one item has,
    and what a window has in place of an item's shingles weighs as much as they do. Once half

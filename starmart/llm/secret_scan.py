@@ -25,7 +25,7 @@ STRONG = {
 }
 #: Kinds that count only near a part of another role.
 WEAK = {
-    "key": (r"(?<![A-Za-z0-9+/=_.-])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_.-])", 0, 40),
+    "key": (r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-]|\.[A-Za-z0-9+/=_-])", 0, 40),
     "endpoint": (r"(?<![A-Za-z0-9])(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[A-Za-z0-9][^\s\"'<>]{3,200}", 0, 8),
     "identity": (r"""(?<![A-Za-z0-9_])(?i:user(?:_?name)?|login|client_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]{3,100})""", 1, 3),
 }
