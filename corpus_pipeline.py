@@ -22,8 +22,14 @@ from starmart.sources.inputs import read_parquet_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any language, and correct `lang` to what the text shows."""
-    found = docs.withColumn("found", learn(docs).predict(F.col("text")))
+    """Drop documents without a letter, and correct `lang` to what the text shows.
+
+    If no document tells its language, there is nothing to correct by, and `lang` stays.
+    """
+    model = learn(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("found", model.predict(F.col("text")))
     return found.where(F.col("found.lang_pred") != UNDETERMINED).withColumn("lang", F.col("found.lang_pred")).select(*docs.columns)
 
 

@@ -141,7 +141,8 @@ def _language_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             vectors, found = text_vectors(part["text"].tolist())
             for lang in part["lang"].unique():
                 chosen = vectors[(part["lang"] == lang).to_numpy() & found]
-                sums[lang] = sums.get(lang, 0) + chosen.sum(axis=0, dtype=np.float64)
+                if len(chosen):
+                    sums[lang] = sums.get(lang, 0) + chosen.sum(axis=0, dtype=np.float64)
     for lang, vector in sums.items():
         yield pd.DataFrame({"lang": lang, "dimension": np.arange(DIMENSIONS), "total": vector})
 
