@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
 from typing import NamedTuple
 
 import numpy as np
@@ -92,8 +93,15 @@ _BLOCKS = set("address article aside blockquote body caption center dd details d
 _FRAMES = set("address article aside blockquote details dialog div figure footer form header main menu nav ol section table ul".split())
 _OTHER_ELEMENTS = set("nav aside footer form menu dialog".split())
 _OTHER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notice|pagination|popup|promo|recommended|related|replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+    r"(?:^|[_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|"
+    r"navigation|newsletter|notice|pagination|popup|promo|recommended|related|replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?=$|[_-])", re.I)
+#: Names that only mention other matter: a layout, a state or a topic of what they are on, or the head of an article.
+_MENTIONS = re.compile(
+    r"(?:^|.*[_-])(?:has|no|with|without|layout|template)[_-].*|.*[_-](?:layout|template|open|closed|enabled|disabled|on|off)|content[_-](?:.*[_-])?sidebar(?:[_-].*)?"
+    r"|(?:category|tag|topic|format|type|status)[_-].*|(?:.*[_-])?(?:article|entry|page|post|story)[_-]+header(?:[_-].*)?", re.I)
+#: What a form around a whole page holds, but one to fill in does not.
+_PAGE_PARTS = re.compile(r"<(?:article|main|nav|h1)(?=[\s/>])", re.I)
+_FORM_ENDS = re.compile(r"</form(?=[\s/>])", re.I)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
@@ -105,6 +113,10 @@ class Block(NamedTuple):
     other: bool
 
 
+def _names_other(names: str) -> bool:
+    return any(_OTHER_NAMES.search(name) and not _MENTIONS.fullmatch(name) for name in names.split())
+
+
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order: references decoded, white space as single spaces."""
     found: list[Block] = []
@@ -112,6 +124,12 @@ def blocks(page: str) -> list[Block]:
     parts: list[str] = []
     linked: list[str] = []
     in_link = False
+    page_parts, form_ends = ([m.start() for m in p.finditer(page)] for p in (_PAGE_PARTS, _FORM_ENDS))
+
+    def around_page(at: int) -> bool:
+        """Whether a form that starts here holds parts of a page."""
+        part, end = bisect(page_parts, at), bisect(form_ends, at)
+        return part < len(page_parts) and (end == len(form_ends) or page_parts[part] < form_ends[end])
 
     def close() -> None:
         if words := html.unescape("".join(parts)).split():
@@ -146,7 +164,8 @@ def blocks(page: str) -> list[Block]:
                 continue
             _, article, other = frames[-1] if frames else ("", False, False)
             names = " ".join("".join(n) for n in _NAMES.findall(m[4]))
-            other = other or name in _OTHER_ELEMENTS or (name == "header" and not article) or bool(_OTHER_NAMES.search(names))
+            own = name in _OTHER_ELEMENTS and not (name == "form" and around_page(m.start()))
+            other = name != "main" and (other or own or (name == "header" and not article) or _names_other(names))
             frames.append((name, article or name in ("article", "main"), other))
     parts.append(page[at:])
     close()

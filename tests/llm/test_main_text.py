@@ -28,6 +28,17 @@ def test_pages_without_marked_articles(spark):
     assert extracted(spark, UNMARKED.format(words)) == [f"{words} Short one. {words}"]
 
 
+def test_layouts_around_articles(spark):
+    post = "<article class='post comments-open category-social'><header class='entry-header'><h1>Cats</h1></header><p>They sleep.</p></article>"
+    text = " ".join(["word"] * 60)
+    pages = [f"<div class='{name}'>{post}<div class='sidebar'>Old posts</div></div>" for name in ("content-sidebar-wrap", "wide has-sidebar", "no-sidebar")]
+    pages += [f"<form action=x><nav><a href=1>Home</a></nav>{post}<div class='site-footer'>Imprint</div></form>",
+              f"<form action=x><h1>Cats</h1><div>{text}</div></form>", "<div class='sidebar'><main><p>They sleep.</p></main></div>",
+              f"{post}<section class='comments-area'><article><p>So do mine.</p></article></section><form><p>Your comment</p></form>",
+              f"<div class='post-header'><h1>Cats</h1></div><div>{text}</div>"]
+    assert extracted(spark, *pages) == ["Cats They sleep."] * 4 + [f"Cats {text}", "They sleep.", "Cats They sleep.", f"Cats {text}"]
+
+
 def test_odd_pages(spark):
     cut_short = "<article><p>One &amp two</p><p>thr&am"
     pages = [None, "", "<", "<p", "<article>" + "<b>x " * 50_000, cut_short, cut_short, "<script>never closed", "<article><p a='>b</p>"]
