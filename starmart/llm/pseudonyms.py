@@ -20,14 +20,24 @@ _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 _NAME = r"[\p{L}\p{N}_%+-]{1,64}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|\d?\d)"
 
+#: A digit behind others of a phone number, in any grouping; brackets only close behind the country code.
+_NEXT = r"[ ./-]?(?:(?<=\+\d{1,3}[ ./-]?)\((?=\d{1,5}\)))?\d(?:(?<=\(\d{1,5})\))?"
+#: Phone numbers with a country code of 7 to 15 digits, then national ones with a leading 0, then without.
+#: Those of a fixed form come first, so that a number behind them isn't taken as a part.
+_PHONES = [
+    r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}", rf"\+\d(?:{_NEXT}){{6,14}}",
+    r"(?<!\d[.,:/-])(?:0[1-9](?:[ .-]?\d\d){4}|0[1-9](?:[ ./-]?\d){7,10}|00[1-9](?:[ ./-]?\d){6,14})", r"\(0[1-9]\d{0,4}\)(?:[ ./-]?\d){5,9}",
+    r"\(\d{3}\) ?\d{3}[ .-]\d{4}", r"\d{3}([ .-])\d{3}\3\d{4}",
+]
+
+#: Where two kinds match at the same place, the first one counts.
 PATTERNS = {
     "mail": rf"(?<![\p{{L}}\p{{N}}_%+-]){_NAME}(?:\.{_NAME}){{0,15}}+@(?:[A-Za-z0-9-]{{1,63}}\.)+[A-Za-z]{{2,}}",
     "card": _START + r"(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}([ -])\d{6}\2\d{5})" + _END,
-    "phone": r"(?<![\p{L}\p{N}_+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}[ .-]\d(?:[ .-]\d\d){4}"
-             r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}([ .-])\d{3}\3\d{4})" + _END,
     "ssn": _START + r"\d{3}-\d\d-\d{4}" + _END,
     "ip": rf"(?<![\p{{L}}\p{{N}}_.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\p{{L}}\p{{N}}_]|\.\d)",
-    "date": _START + r"(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})" + _END,
+    "date": _START + r"(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?-\d\d?-\d{4}|(?<!\d\.)\d\d?\.\d\d?\.\d{4}(?!\.\d))" + _END,
+    "phone": rf"(?<![\p{{L}}\p{{N}}_+])(?:{'|'.join(_PHONES)})" + _END,
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -99,8 +109,8 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Permutes the number behind the country code."""
-    code = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ .(-])|\+\d)?", 0)
+    """Permutes the number behind the country code and the 0 of national calls."""
+    code = F.regexp_extract(value, r"^(?:\+\d{1,3}[ .-]?\(0\)|\+\d{1,3}(?=[ ./(-])|\+\d|\(?0{1,2})?", 0)
     rest = F.substr(value, F.length(code) + 1)
     return F.concat(code, let(rest, lambda r: _refilled(r, _permuted_digits(_digits(r), key))))
 
@@ -125,14 +135,20 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """A date with slashes is read day first, or else month first; its pseudonym likewise."""
-    def other(form: str) -> Column:
-        number = F.datediff(F.try_to_date(value, form), F.lit(FIRST_DAY).cast("date"))
+    """A date that ends with the year is read day first, or else month first; its pseudonym likewise."""
+    def other(date: Column, form: str) -> Column:
+        number = F.datediff(F.try_to_date(date, form), F.lit(FIRST_DAY).cast("date"))
         moved = permuted(number, *map(F.lit, DAY_HALVES), key).cast("int")
         valid = number.between(0, DAY_HALVES[0] * DAY_HALVES[1] - 1)
         return F.when(valid, F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), moved), form))
 
-    return F.coalesce(*[other(form) for form in ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy")])
+    mark = F.regexp_extract(value, "[./-]", 0)
+    day, month, year = (F.split_part(F.translate(value, ".-", "//"), F.lit("/"), F.lit(k)) for k in (1, 2, 3))
+    padded = F.concat_ws("/", F.lpad(day, 2, "0"), F.lpad(month, 2, "0"), year)
+    moved = F.coalesce(other(padded, "dd/MM/yyyy"), other(padded, "MM/dd/yyyy"))
+    short = (F.length(day) < 2) | (F.length(month) < 2)
+    return F.when(F.length(day) == 4, other(value, "yyyy-MM-dd")).otherwise(
+        F.replace(F.when(short, F.regexp_replace(moved, r"\b0", "")).otherwise(moved), F.lit("/"), mark))
 
 
 def _mail(value: Column, key: str) -> Column:
@@ -159,7 +175,7 @@ def _mail(value: Column, key: str) -> Column:
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that PATTERNS found; NULL if it isn't valid and stays."""
-    makers = {"mail": _mail, "card": _card, "phone": _phone, "ssn": _ssn, "ip": _ip, "date": _date}
+    makers = {"mail": _mail, "card": _card, "ssn": _ssn, "ip": _ip, "date": _date, "phone": _phone}
     # Each kind by itself, so back references count from its own first group.
     alone = {"card": PATTERNS["card"], "phone": PATTERNS["phone"].replace(r"\3", r"\1")}
     choice = F.lit(None).cast("string")
