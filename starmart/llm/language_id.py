@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DIMENSIONS = 1024
-#: Labelled rows to learn from for each language, about; fewer if a language has fewer.
-ROWS_PER_LANGUAGE = 4000
+#: Different labelled texts to learn from for each language, about; fewer if a language has fewer.
+TEXTS_PER_LANGUAGE = 4000
 #: Prediction for a text without letters.
 UNDETERMINED = "und"
 
@@ -147,18 +147,22 @@ def _language_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": lang, "dimension": np.arange(DIMENSIONS), "total": vector})
 
 
-def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
+def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Prototypes from rows with a text and a language; rows lacking either are ignored.
 
-    Of a language with more than `rows_per_language` rows, about that many are used, chosen by a
-    hash of the text. The number of rows in each language comes to the driver, as the model does.
+    Copies of a text count once. Of a language with more than `texts_per_language` texts, about that
+    many are used, chosen by a hash of the text. The number of texts in each language comes to the
+    driver, as the model does.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    digest = F.xxhash64("text")
+    sizes = {r["lang"]: r["count"] for r in rows.select("lang", digest).distinct().groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32))
-    bounds = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, rows_per_language * _BUCKETS // n)])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(_BUCKETS)) < bounds[F.col("lang")])
+    bounds = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, texts_per_language * _BUCKETS // n)])
+    chosen = rows.where(F.pmod(digest, F.lit(_BUCKETS)) < bounds[F.col("lang")]).distinct()
+    # The chosen texts are small but take long, so they are spread over all cores.
+    chosen = chosen.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
     sums = chosen.mapInPandas(_language_sums, "lang string, dimension int, total double")
     table = sums.groupBy("lang", "dimension").agg(F.sum("total").alias("total")).toPandas()
     if table.empty:

@@ -34,6 +34,13 @@ def test_odd_texts_have_defined_languages(spark):
     assert all(0 <= f.score <= 1 for f in found) and found[0].score == 0
 
 
+def test_copies_count_once(spark):
+    rows = [("the cat and the dog", "en"), ("a bird in the tree", "en"), ("der hund und die katze", "de")]
+    once, often = (learn(spark.createDataFrame(r, "text string, lang string"), texts_per_language=3) for r in (rows, [rows[0]] * 5000 + rows + [rows[2]] * 5000))
+    assert once.languages == often.languages == ["de", "en"]
+    assert np.allclose(once.prototypes, often.prototypes, atol=1e-6)
+
+
 def test_nothing_to_learn_from(spark):
     model = learn(spark.createDataFrame([], "text string, lang string"))
     found = spark.createDataFrame([("words",)], "text string").select(model.predict(F.col("text")).alias("f")).first().f
