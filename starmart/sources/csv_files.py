@@ -1,8 +1,10 @@
 """Reading CSV export files from storage as numbered records, ready for `export_records`.
 
-A record ends at a line break outside double quotes, so a file can only be cut into records
-from its start. Files are read in parallel, each by one task, as Spark's own reader does with
-multi-line CSV; unlike that reader, this one keeps every record's number and raw text.
+A record ends at a line break outside double quotes, so whether a line starts one depends on all
+quotes before it in its file. Spark reads large files in blocks. The quotes and record starts of
+each block are counted first; the few counts of a file's blocks, added up in order, tell how each
+block starts, and then its records are numbered apart from the other blocks. Unlike Spark's own
+multi-line CSV reader, this one splits files, and keeps every record's number and raw text.
 """
 
 from __future__ import annotations
@@ -18,20 +20,30 @@ def read_csv_records(spark: SparkSession, folder: str, named_by_folder: bool = F
     its file, as Spark's partitioned writes lay them out. Empty files hold no records. A quote
     that never closes takes in what follows it in its own file, and in no other.
     """
+    block = F.col("_metadata.file_block_start").alias("block")
     if named_by_folder:
-        files = spark.read.schema("value string, file_name string").text(folder, wholetext=True)
+        lines = spark.read.schema("value string, file_name string").text(folder, lineSep="\n").select("file_name", block, "value")
     else:
-        files = spark.read.text(folder, wholetext=True).select("value", F.col("_metadata.file_name").alias("file_name"))
-    text = F.regexp_replace("value", "\r?\n\\z", "")
-    lines = files.where("value != ''").select("file_name", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    before = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+        lines = spark.read.text(folder, lineSep="\n").select(F.col("_metadata.file_name").alias("file_name"), block, "value")
+    # Ids grow along a block, since one task reads it in order.
+    lines = lines.select("file_name", "block", F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+    place = Window.partitionBy("file_name", "block").orderBy("line_no")
     quotes = F.length("line") - F.length(F.translate("line", '"', ""))
-    starts = F.coalesce(F.sum("_quotes").over(before), F.lit(0)) % 2 == 0
-    numbered = (
-        lines.withColumn("_quotes", quotes)
-        .withColumn("_starts", starts.cast("long"))
-        .withColumn("record_no", F.sum("_starts").over(so_far))
-    )
-    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n")
-    return numbered.groupBy("file_name", "record_no").agg(F.regexp_replace(joined, "\r\\z", "").alias("record"))
+    before = F.coalesce(F.sum(quotes).over(place.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # Records start where the quotes before are even: those in the block, if it starts outside quotes, or else one more.
+    counted = lines.withColumn("even", (before % 2 == 0).cast("long")).withColumn("quotes", quotes)
+    so_far = place.rowsBetween(Window.unboundedPreceding, 0)
+    counted = counted.withColumn("if_outside", F.sum("even").over(so_far)).withColumn("if_inside", F.sum(1 - F.col("even")).over(so_far))
+
+    blocks = counted.groupBy("file_name", "block").agg(
+        F.sum("quotes").alias("quotes"), F.max("if_outside").alias("if_outside"), F.max("if_inside").alias("if_inside"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("inside", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1)
+    starts = F.when(F.col("inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    blocks = blocks.withColumn("starts", starts).withColumn("records_before", F.coalesce(F.sum("starts").over(earlier), F.lit(0)))
+
+    numbered = counted.join(blocks.select("file_name", "block", "inside", "records_before"), ["file_name", "block"])
+    number = F.col("records_before") + F.when(F.col("inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    parts = F.array_sort(F.collect_list(F.struct("block", "line_no", "line")))
+    joined = F.array_join(F.transform(parts, lambda x: x["line"]), "\n")
+    return numbered.groupBy("file_name", number.alias("record_no")).agg(F.regexp_replace(joined, "\r\\z", "").alias("record"))

@@ -28,6 +28,20 @@ def test_records_end_outside_quotes(spark, tmp_path):
     }
 
 
+def test_large_files_are_read_in_blocks(spark, tmp_path):
+    # Made-up records, some with line breaks in quotes, over many blocks of one file.
+    records = [f'{i},"a\n""b""\n\n{i}"' if i % 3 else f"{i},{'x' * (i % 50)}" for i in range(3000)]
+    (tmp_path / "a.csv").write_text("\n".join(records) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+        found = read_csv_records(spark, str(tmp_path))
+        assert [r.record for r in found.orderBy("record_no").collect()] == records
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_refreshes_replace_tables_under_the_same_names(spark, tiny):
     runs = [{r.table_name: (r.first_rows, r.final_rows) for r in Q.scheduled_warehouse_refresh(spark, tiny, "refresh_test").collect()} for _ in range(2)]
     assert runs[0] == runs[1] and len(runs[0]) == 13
