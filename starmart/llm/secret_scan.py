@@ -26,7 +26,7 @@ STRONG = {
 #: Kinds that count only near a part of another role.
 WEAK = {
     "key": (r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-]|\.[A-Za-z0-9+/=_-])", 0, 40),
-    "endpoint": (r"(?<![A-Za-z0-9])(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[A-Za-z0-9][^\s\"'<>]{3,200}", 0, 8),
+    "endpoint": (r"(?<![A-Za-z0-9])(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[A-Za-z0-9][^\s\"'<>]{3,}+", 0, 8),
     "identity": (r"""(?<![A-Za-z0-9_])(?i:user(?:_?name)?|login|client_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]{3,100})""", 1, 3),
 }
 KINDS = STRONG | WEAK
@@ -93,7 +93,7 @@ def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     strong = F.array_sort(F.concat(*[_spans(text, kind, *rule) for kind, rule in STRONG.items()]))
     found = docs.withColumn("secrets", strong)
     weak = F.concat(*[_spans(text, kind, *rule) for kind, rule in WEAK.items()])
-    apart = F.filter(weak, lambda w: ~F.exists("secrets", lambda s: (s["start"] < w["stop"]) & (w["start"] < s["stop"])))
+    apart = F.filter(weak, lambda w: ~F.exists("secrets", lambda s: (s["start"] <= w["start"]) & (w["stop"] <= s["stop"])))
     found = found.withColumn("linked_secrets", apart)
     parts = F.array_sort(F.concat("secrets", "linked_secrets", _spans(text, "break", BREAK)))
     linked = F.array_sort(F.array_union(_linked(parts, True), _linked(parts, False)))
