@@ -35,9 +35,12 @@ def test_large_files_are_read_in_blocks(spark, tmp_path):
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
-        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+        spark.sparkContext.setJobGroup("csv_blocks", "reading a file in blocks")
         found = read_csv_records(spark, str(tmp_path))
         assert [r.record for r in found.orderBy("record_no").collect()] == records
+        tracker = spark.sparkContext.statusTracker()
+        stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("csv_blocks") for s in tracker.getJobInfo(job).stageIds]
+        assert max(s.numTasks for s in stages if s) > 10
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
