@@ -16,16 +16,21 @@ from starmart.llm.byte_bpe import ByteBPE
 from starmart.llm.chat_format import format_conversations
 from starmart.llm.decontamination import decontaminate
 from starmart.llm.exact_search import nearest
+from starmart.llm.hard_negatives import hard_negatives
 from starmart.llm.language_id import learn
 from starmart.llm.main_text import main_text
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.pseudonyms import pseudonymize
+from starmart.llm.repeated_passages import remove_repeats
 from starmart.llm.secret_scan import STRONG, find_secrets, written
 from starmart.llm.sharding import assign_shards
+from starmart.llm.token_alignment import TokenAlignment, score_links
 from starmart.sources.inputs import read_parquet_table
 
 #: Public vocabulary for many languages, in the folder that TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Vocabularies to align: a byte-level one and one of pieces.
+BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Environment variable with the secret key of the pseudonyms.
 PSEUDONYM_KEY = "PSEUDONYM_KEY"
 
@@ -95,10 +100,42 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors nearest to each one whose id is divisible by 20."""
-    vectors = read_parquet_table(spark, folder, "embeddings")
+    return nearest(_whole_numbers(read_parquet_table(spark, folder, "embeddings"), 64), F.col("vec_id") % 20 == 0, 20)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without any copy of a passage of 200 bytes that occurs twice."""
+    docs = read_parquet_table(spark, folder, "documents").select("doc_id", "text")
+    found = remove_repeats(docs, 200, keep_first=False)
+    removed = F.aggregate("repeated", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("repeated").cast("long").alias("n_spans"), F.sha2("rest", 256).alias("kept_sha256"))
+
+
+def training_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every vector whose id is divisible by 100.
+
+    Labels of every seventh id are shifted first, which mixes the labels within a cluster.
+    """
+    vectors = _whole_numbers(read_parquet_table(spark, folder, "embeddings"), 256)
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", shifted), F.col("vec_id") % 100 == 0)
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how typical those links are."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_LEVEL_FILE, PIECE_FILE)]
+    alignment = TokenAlignment(spark, *files)
+    found = alignment.align(read_parquet_table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    scored = score_links(found.select("doc_id", "n_a", "n_b", digest, "links"), alignment.b_size)
+    return scored.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def _whole_numbers(vectors: DataFrame, scale: int) -> DataFrame:
+    """The vectors whose components are all finite, scaled and rounded down."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    whole = vectors.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("embedding"))
-    return nearest(whole, F.col("vec_id") % 20 == 0, 20)
+    return vectors.where(finite).withColumn("embedding", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)))
 
 
 def training_chats(spark: SparkSession, folder: str) -> DataFrame:
