@@ -32,6 +32,8 @@ STEP_BYTES = 1 << 18
 #: Bytes of text that one task sorts, about.
 BIN_BYTES = 1 << 22
 
+#: Texts are stored in parts of this size, or in as many parts as a shuffle has.
+PART_BYTES, MOST_PARTS = 1 << 27, 100_000
 #: Stretches whose starts are hashed together.
 _HASHED_ROWS = 1024
 _RUN = "row long, start long, starts int"
@@ -232,7 +234,7 @@ def repeated_spans(rows: DataFrame, length: int, keep_first: bool, scratch: Scra
     # Texts of one copy of each stretch whose seed has others.
     wanted = told.where("at = first AND bodies > 1").groupBy("row").agg(F.collect_list(F.struct("seed", "start", "starts", "at", "bytes")).alias("wanted"))
     taken = lambda w: w.withField("text", F.substring("text", (w["start"] + 1).cast("int"), w["starts"] + (length - 1)))
-    found = scratch.save(texts.join(wanted, "row").select("row", F.explode(F.transform("wanted", taken)).alias("found")).select("row", "found.*"))
+    found = scratch.save(texts.join(wanted.hint("shuffle_hash"), "row").select("row", F.explode(F.transform("wanted", taken)).alias("found")).select("row", "found.*"))
     copied = told.where("copies > 1 AND at > first" if keep_first else "copies > 1").select("row", "start", "starts")
     runs = copied.unionByName(_sorted_runs(found.where(F.col("bytes") <= BIN_BYTES), length, keep_first))
     large = found.where(F.col("bytes") > BIN_BYTES)
@@ -255,7 +257,10 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True,
     if length < SEED_BYTES:
         raise ValueError(f"passages must have at least {SEED_BYTES} bytes")
     scratch = Scratch(docs.sparkSession, "repeated-passages")
-    rows = scratch.save(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    # With fewer parts than a shuffle has, Spark would shuffle the texts again.
+    parts = min(max(ceil(size / PART_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))), MOST_PARTS)
+    rows = scratch.save_by(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "row", parts)
     text = F.coalesce(F.col("doc")[text_column].cast("binary"), F.lit(b""))
     spans = repeated_spans(rows.select("row", text.alias("text")), length, keep_first, scratch)
     results = ("repeated", "rest")
@@ -266,4 +271,4 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True,
     ends = F.concat(F.transform("spans", lambda s: s["start"]), F.array(size))
     kept = F.transform(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda s: F.substring(text, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")))
     rest = F.when(F.col("spans").isNull(), text).otherwise(F.aggregate(kept, F.lit(b""), lambda a, b: F.concat(a, b)))
-    return rows.join(spans, "row", "left").select(*given, F.coalesce("spans", F.array()).alias("repeated"), rest.alias("rest"))
+    return rows.join(spans.hint("shuffle_hash"), "row", "left").select(*given, F.coalesce("spans", F.array()).alias("repeated"), rest.alias("rest"))

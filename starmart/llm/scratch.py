@@ -28,3 +28,15 @@ class Scratch:
         path = f"{self.folder}/{self.written}"
         df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def save_by(self, df: DataFrame, key: str, parts: int) -> DataFrame:
+        """The same, dealt into parts by `key`, so that later joins by it move only their other side."""
+        self.written += 1
+        name = f"{self.folder.rsplit('/', 1)[-1]}_{self.written}".replace("-", "_")
+        writer = df.repartition(parts, key).write.option("compression", "zstd").option("path", f"{self.folder}/{self.written}")
+        writer.format("parquet").bucketBy(parts, key).saveAsTable(name)
+        saved = self.spark.table(name)
+        # Only the catalog forgets the table; its files stay.
+        saved.schema
+        self.spark.sql(f"DROP TABLE {name}")
+        return saved

@@ -68,12 +68,12 @@ def overlaps(left: list[str], right: list[str]) -> np.ndarray:
     return shared / np.where(total > 0, total, 1)
 
 
-def steps(lengths: np.ndarray) -> Iterator[slice]:
-    """Slices of rows whose texts are within STEP_CHARS together, or one longer text."""
+def steps(lengths: np.ndarray, most: int = STEP_CHARS) -> Iterator[slice]:
+    """Slices of rows whose texts are within `most` characters together, or one longer text."""
     start = chars = 0
     for i, n in enumerate(lengths):
         chars += n
-        if i > start and chars > STEP_CHARS:
+        if i > start and chars > most:
             yield slice(start, i)
             start, chars = i, n
     if len(lengths):

@@ -22,8 +22,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -31,13 +33,15 @@ from starmart.llm.scratch import Scratch
 from starmart.llm.shingles import steps
 
 #: Characters of a chunk; longer texts are dealt out.
-CHUNK_CHARS = 1 << 16
+CHUNK_CHARS = 1 << 15
+#: Characters and chunks aligned in one step, which bound a task's memory.
+STEP_CHARS, STEP_CHUNKS = 300_000, 8
 #: Fragments that one task joins at a time.
 JOINED = 8
 #: Linked id pairs whose counts are sent to every executor; rarer pairs are joined by a shuffle.
 COMMON_LINKS = 1 << 20
 #: Words a worker remembers, and the length up to which it does.
-CACHED_WORDS, CACHED_WORD_CHARS = 250_000, 40
+CACHED_WORDS, CACHED_WORD_CHARS = 100_000, 40
 
 #: A space after a word.
 _CUT = re.compile(r"(?<=\S) ")
@@ -196,6 +200,14 @@ def _aligner(byte_level: bytes, pieces: bytes) -> Aligner:
 
 
 _GROUPS = "exact boolean, n_a long, n_b long, groups string, links array<long>"
+_FIELDS = [field.split()[0] for field in _GROUPS.split(", ")]
+
+
+def _arrays(found: list[Groups]) -> list[pa.Array]:
+    exact, n_a, n_b, texts, links = zip(*[g if g.exact else Groups(exact=False) for g in found])
+    ends = np.cumsum([0, *(len(x) // 8 for x in links)], dtype=np.int32)
+    links = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(links), np.int64))
+    return [pa.array(exact, pa.bool_()), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(texts, pa.string()), links]
 
 
 def _columns(found: list[Groups]) -> dict[str, object]:
@@ -226,14 +238,19 @@ class TokenAlignment:
         """
         shared = self.shared
 
-        @F.pandas_udf(_GROUPS)
-        def whole(texts: pd.Series) -> pd.DataFrame:
-            aligner, texts = _aligner(*shared.value), texts.fillna("")
-            return pd.DataFrame(_columns([g for step in steps(texts.str.len().to_numpy()) for g in aligner.whole(texts.iloc[step].tolist())]))
+        def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            aligner = _aligner(*shared.value)
+            for batch in batches:
+                texts = [t or "" for t in batch.column("text").to_pylist()]
+                # Results are several times as large as the texts, so they leave step by step.
+                for step in steps(np.array([len(t) for t in texts], int), STEP_CHARS):
+                    ids = batch.column(0).slice(step.start, step.stop - step.start)
+                    yield pa.RecordBatch.from_arrays([ids, *_arrays(aligner.whole(texts[step]))], names=[id_column, *_FIELDS])
 
         text = F.col(text_column)
-        short = docs.where(text.isNull() | (F.length(text) <= CHUNK_CHARS))
-        short = short.select(F.col(id_column), whole.asNondeterministic()(text).alias("found")).select(id_column, "found.*")
+        short = docs.where(text.isNull() | (F.length(text) <= CHUNK_CHARS)).select(F.col(id_column), text.alias("text"))
+        schema = T.StructType([T.StructField(id_column, docs.schema[id_column].dataType), *T.StructType.fromDDL(_GROUPS)])
+        short = short.mapInArrow(whole, schema)
         return short.unionByName(self._align_long(docs.where(F.length(text) > CHUNK_CHARS), id_column, text_column))
 
     def _align_long(self, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -253,7 +270,9 @@ class TokenAlignment:
         def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             aligner = _aligner(*shared.value)
             for batch in batches:
-                yield table(batch["row"], batch["place"], [aligner.fragment(t) for t in batch["text"]])
+                for at in range(0, len(batch), STEP_CHUNKS):
+                    part = batch.iloc[at : at + STEP_CHUNKS]
+                    yield table(part["row"], part["place"], [aligner.fragment(t) for t in part["text"]])
 
         def joined(group: pd.DataFrame) -> pd.DataFrame:
             aligner = _aligner(*shared.value)

@@ -259,16 +259,15 @@ class IncrementalFact:
 
     def start(self, staging: DataFrame) -> None:
         """Build the fact of the already loaded staging table once (a rerun replaces it)."""
-        if self.table.log.committed_batches().where(F.col(BATCH) == BASE_UNIT).isEmpty():
-            self.table.write_batch(star.fact_sales(staging), BASE_UNIT)
-            base = self.spark.createDataFrame(
-                [(BASE_UNIT, None, None)], "file_name string, delivered_at timestamp, expected_rows int"
-            )
-            counts = base.select(
-                "file_name", "delivered_at", "expected_rows",
-                F.lit(0).cast("long").alias("loaded"), F.lit(0).cast("long").alias("quarantined"),
-            )
-            self.table.log.commit(BASE_UNIT, counts)
+        self.append_rows(BASE_UNIT, staging)
+
+    def append_rows(self, bid: str, staging: DataFrame) -> None:
+        """Append the fact rows of staging rows that come from no file, once for each `bid`."""
+        if self.table.log.committed_batches().where(F.col(BATCH) == bid).isEmpty():
+            self.table.write_batch(star.fact_sales(staging), bid)
+            unit = self.spark.createDataFrame([(bid, None, None)], "file_name string, delivered_at timestamp, expected_rows int")
+            none = F.lit(0).cast("long")
+            self.table.log.commit(bid, unit.withColumns({"loaded": none, "quarantined": none}))
 
     def append_files(self, records: DataFrame, max_files: int | None = None) -> int:
         """Append the fact rows of every file of `records` not appended before."""

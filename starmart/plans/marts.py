@@ -13,6 +13,8 @@ fact rows count once there but fully in the sums.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -200,3 +202,25 @@ def build_mart(star: dict[str, DataFrame], name: str) -> DataFrame:
 def build_marts(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The six published marts from the star tables, in publishing order."""
     return {name: build(star) for name, build in MART_BUILDERS.items()}
+
+
+# What each mart has for the columns that all of them share: id, label, group, revenue, orders,
+# units and average.
+_SHARED = {
+    "mart_sales_by_products": ("product_id", "product_name", "product_category", "revenue", "orders_cnt", "sales_qty", "avg_rating"),
+    "mart_sales_by_customers": ("customer_id", "full_name", "customer_country", "total_spent", "orders_cnt", None, "avg_check"),
+    "mart_sales_by_time": ("year * 100 + month", None, None, "revenue", "orders_cnt", None, "avg_order_size"),
+    "mart_sales_by_stores": (None, "store_name", "store_country", "revenue", "orders_cnt", None, "avg_check"),
+    "mart_sales_by_suppliers": (None, "supplier_name", "supplier_country", "revenue", "orders_cnt", None, "avg_price"),
+    "mart_product_quality": ("product_id", "product_name", "product_category", "revenue", None, "sales_qty", "rating"),
+}
+
+
+def mart_rows(published: dict[str, DataFrame]) -> DataFrame:
+    """Rows of all six marts in one layout, for dashboards that show any of them."""
+    layout = {"entity_id": "long", "label": "string", "group_label": "string", "revenue": "double", "orders_cnt": "long", "sales_qty": "long", "average": "double"}
+    parts = []
+    for name, sources in _SHARED.items():
+        columns = [F.expr(source or "NULL").cast(kind).alias(column) for source, (column, kind) in zip(sources, layout.items())]
+        parts.append(published[name].select(F.lit(name).alias("mart_name"), *columns))
+    return reduce(DataFrame.unionByName, parts)

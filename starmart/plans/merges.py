@@ -10,8 +10,8 @@ Marts are recomputed only for the groups a batch touches: the months, stores and
 its fact rows, and every product and customer id named anywhere in its rows (a row the fact
 drops can still change the dimension row that labels a group). Suppliers whose lines sell a
 product whose price the batch changed are touched too, because their average price reads it.
-Touched groups are derived from the batch itself, so a rerun after a stop recomputes the same
-groups from the same fact.
+Touched groups are derived from the batch and from the prices before it, which are kept, so a rerun
+after a stop recomputes the same groups from the same fact.
 """
 
 from __future__ import annotations
@@ -176,16 +176,36 @@ class IncrementalMarts:
         and replaces only the touched groups of each mart. A batch merged before is skipped.
         """
         bid = batch_id_of(records)
-        if self.was_merged(bid):
-            return self.report()
-        self.fact.append_files(records)
+        if not self.was_merged(bid):
+            self.fact.append_files(records)
+            self._update(bid, batch)
+        return self.report()
+
+    def merge_rows(self, bid: str, batch: DataFrame) -> None:
+        """Merge staging rows that come from no file; `bid` names them, and is merged only once."""
+        if not self.was_merged(bid):
+            self.fact.append_rows(bid, batch)
+            self._update(bid, batch)
+
+    def is_built(self) -> bool:
+        return all(path_exists(self.spark, f"{table.path}/index") for table in self.marts.values())
+
+    def _prices_before(self, bid: str) -> DataFrame:
+        """Product prices from before the batch, kept so that a repeated merge still knows them."""
+        prices = self.dims["dim_product"].read().select("product_id", F.col("price").alias("before"))
+        kept = f"{self.warehouse.folder('mart_merges')}/batches/{bid}-prices"
+        # The marker tells a whole copy from one that a stop cut short; only then are dimensions changed.
+        if not path_exists(self.spark, f"{kept}/_SUCCESS"):
+            prices.write.mode("overwrite").parquet(kept)
+        return self.spark.read.schema(prices.schema).parquet(kept)
+
+    def _update(self, bid: str, batch: DataFrame) -> None:
+        """Merge a batch whose fact rows are in place into the dimensions and marts, and log it."""
         # Parsing is most of a merge's work, so the four dimensions and the groups read its result.
         parsed = f"{self.warehouse.folder('mart_merges')}/batches/{uuid.uuid4().hex}"
         batch.write.parquet(parsed)
         batch = self.spark.read.schema(batch.schema).parquet(parsed)
-        prices = self.dims["dim_product"].read().select("product_id", F.col("price").alias("before"))
-        prices.write.parquet(f"{parsed}-prices")
-        before = self.spark.read.schema(prices.schema).parquet(f"{parsed}-prices")
+        before = self._prices_before(bid)
         for state in self.dims.values():
             state.upsert(batch)
         after = self.dims["dim_product"].read().select("product_id", "price")
@@ -223,7 +243,6 @@ class IncrementalMarts:
             rows = marts.build_mart({**dims, "fact_sales": scoped}, name)
             table.merge(groups, rows)
         self.spark.createDataFrame([(bid,)], "batch string").write.mode("append").parquet(self.log_path)
-        return self.report()
 
     def read(self, name: str) -> DataFrame:
         declared = S.MARTS[name][0]

@@ -17,6 +17,7 @@ from starmart import schema as S
 from starmart.plans import checks, customers, incremental, marts, merges, pipeline, reports, star
 from starmart.sources.export_records import parse_export_records, well_formed
 from starmart.sources.inputs import read_export_records, read_manifest, read_staging
+from starmart.sources.slices import read_slices
 from starmart.sources.warehouse import Warehouse
 
 
@@ -206,6 +207,11 @@ def stage_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.stage_null_profile(read_staging(spark, folder))
 
 
+def staging_read_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranges of order ids with nearly equal numbers of staging rows, to read them in parallel."""
+    return read_slices(read_staging(spark, folder))
+
+
 # ---------------------------------------------------------------- checks
 
 

@@ -7,11 +7,16 @@ files that are announced but never delivered.
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from starmart import queries as Q
 from starmart import schema as S
+from starmart.operators import buckets
+from starmart.operators.buckets import BucketedTable
 from starmart.plans import incremental, marts, merges, star
 from starmart.sources.export_records import parse_export_records, well_formed
 from starmart.sources.inputs import read_export_records, read_manifest, read_staging
@@ -111,3 +116,39 @@ def test_incremental_marts_equal_full_refresh(spark, request, folder_name):
     full = marts.build_marts(star.build_star(read_staging(spark, folder).unionByName(batch)))
     for name in S.MARTS:
         _same(state.read(name), full[name].select(*S.MARTS[name][0].names))
+
+
+def _made_up_rows(spark, lines):
+    """Staging rows, invented for the test, from (id, date, product, price, supplier) lines."""
+    rows = [
+        {"id": n, "sale_date": dt.date.fromisoformat(day), "sale_product_id": product, "product_name": f"p{product}", "product_price": decimal.Decimal(price),
+         "supplier_name": supplier, "store_name": "s", "sale_customer_id": n, "sale_quantity": 1, "sale_total_price": decimal.Decimal(5)}
+        for n, day, product, price, supplier in lines
+    ]
+    return spark.createDataFrame([tuple(r.get(c) for c in S.STAGING_COLUMNS) for r in rows], S.STAGING)
+
+
+@pytest.mark.parametrize("last_step", [2, 7])
+def test_merge_stopped_after_any_step_is_finished_by_the_next(spark, monkeypatch, last_step):
+    """A product's new price must reach suppliers that only older sales link to it."""
+    old = _made_up_rows(spark, [(1, "2024-01-01", 7, 10, "first"), (2, "2024-01-02", 8, 30, "first")])
+    new = _made_up_rows(spark, [(3, "2024-02-01", 7, 20, "second")])
+    monkeypatch.setattr(buckets, "LEAST_BUCKETS", 2)
+    state = merges.IncrementalMarts(Q.new_warehouse(spark, "merge_stop"))
+    state.build(old)
+    steps, merge = [], BucketedTable.merge
+
+    def stopping(self, *args):
+        if len(steps) == last_step:
+            raise RuntimeError("stopped")
+        steps.append(self.path)
+        return merge(self, *args)
+
+    monkeypatch.setattr(BucketedTable, "merge", stopping)
+    with pytest.raises(RuntimeError):
+        state.merge_rows("new", new)
+    monkeypatch.setattr(BucketedTable, "merge", merge)
+    state.merge_rows("new", new)
+    full = marts.build_marts(star.build_star(old.unionByName(new)))
+    for name in S.MARTS:
+        _same(state.read(name), full[name].select(*S.MARTS[name][0].names))

@@ -11,11 +11,13 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from starmart.operators import buckets
 from starmart.plans import marts, star
 from starmart.sources.export_records import parse_export_records, quarantined, well_formed
 from starmart.sources.inputs import read_export_records, read_staging
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.csv_ingest import CsvIngestStream, read_record_stream
+from starmart.streaming.marts_refresh import MartsStream
 from starmart.streaming.monthly_sales import MonthlySalesStream, read_staging_stream
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -113,3 +115,20 @@ def test_csv_stream_takes_a_file_in_pieces(spark, scratch, odd):
             records.where(piece).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
         job.run_available(read_record_stream(spark, f"{folder}/landing"))
     _same(job.staging(), well_formed(parse_export_records(records)))
+
+
+def test_marts_stream_with_late_rows_changed_products_and_restarts(spark, scratch, odd, monkeypatch):
+    monkeypatch.setattr(buckets, "LEAST_BUCKETS", 2)
+    rows = read_staging(spark, odd)
+    folder = _fresh(scratch, "marts")
+    job = MartsStream(Warehouse(spark, f"marts_stream_{uuid.uuid4().hex[:8]}"), f"{folder}/checkpoint")
+    # Older rows come last, so they must not take labels and prices back.
+    for wave in (F.col("sale_date") >= "2024-06-01", F.coalesce(F.col("sale_date") < "2024-06-01", F.lit(True))):
+        rows.where(wave).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+        job.run_available(read_staging_stream(spark, f"{folder}/landing"))
+    # A restart with nothing new changes nothing.
+    job.run_available(read_staging_stream(spark, f"{folder}/landing"))
+    full = marts.build_marts(star.build_star(rows))
+    for name in full:
+        _same(job.read(name), full[name])
+    assert job.rows().count() == sum(mart.count() for mart in full.values())
