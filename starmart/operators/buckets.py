@@ -26,7 +26,7 @@ from starmart.sources.warehouse import path_exists
 
 BUCKET = "_bucket"
 # A merge reads and rewrites whole buckets, so they stay small as the table grows.
-LEAST_BUCKETS, ROWS_PER_BUCKET = 64, 1_000_000
+LEAST_BUCKETS, ROWS_PER_BUCKET = 8, 1_000_000
 
 INDEX = "version long, buckets int, _bucket int, folder string, columns string"
 
@@ -105,6 +105,10 @@ class BucketedTable:
         touched = self._touched(touched_keys, buckets)
         old = self._read({b: folders[b] for b in touched if b in folders}, columns).alias("o")
         cond = [F.col(f"o.{k}").eqNullSafe(F.col(f"t.{k}")) for k in self.keys]
+        if old.count() > 2 * ROWS_PER_BUCKET * len(touched) and self.read().count() > buckets * ROWS_PER_BUCKET:
+            # The table has outgrown its buckets, so it is dealt out anew before the merge.
+            self.create(self.read())
+            return self.merge(touched_keys, replacement)
         kept = old.join(touched_keys.alias("t"), cond, "left_anti")
         self._write(kept.unionByName(replacement.select(*columns.names)), version + 1, buckets, touched)
         return self.read()

@@ -101,6 +101,41 @@ SELECT f.seller_id, s.country AS seller_country, concat_ws(' ', s.first_name, s.
 FROM fact f LEFT JOIN dim_seller s ON f.seller_id = s.seller_id
 GROUP BY f.seller_id, s.country, s.first_name, s.last_name"""
 
+_STORE = ["store_name", "store_location", "store_city", "store_state", "store_country", "store_phone", "store_email"]
+_SUPPLIER = [
+    "supplier_name", "supplier_contact", "supplier_email", "supplier_phone", "supplier_address", "supplier_city", "supplier_country",
+]
+
+
+def _tuples(prefix: str, columns: list[str]) -> str:
+    """Distinct tuples that have a name."""
+    names = ", ".join(f"{c} AS {c.removeprefix(prefix)}" for c in columns)
+    return f"SELECT DISTINCT {names} FROM mock_data WHERE {columns[0]} IS NOT NULL"
+
+
+DIM_STORE = _tuples("store_", _STORE)
+DIM_SUPPLIER = _tuples("supplier_", _SUPPLIER)
+
+FACT_SALES = f"""WITH {_FACT}
+SELECT sale_id, date_key, customer_id, seller_id, product_id, sale_quantity, total_price FROM fact"""
+
+# Tuples that differ only in which attribute is NULL are different stores. Labels of nameless ones are NULL.
+MART_SALES_BY_STORES = f"""
+SELECT store_name, CASE WHEN store_name IS NOT NULL THEN store_city END AS store_city,
+       CASE WHEN store_name IS NOT NULL THEN store_country END AS store_country,
+       CAST(SUM(sale_total_price) AS DOUBLE) AS revenue, COUNT(DISTINCT id) AS orders_cnt,
+       CAST(SUM(sale_total_price) AS DOUBLE) / COUNT(DISTINCT id) AS avg_check
+FROM mock_data WHERE id IS NOT NULL AND sale_date IS NOT NULL
+GROUP BY {", ".join(_STORE)}"""
+
+MART_SALES_BY_SUPPLIERS = f"""
+SELECT m.supplier_name, CASE WHEN m.supplier_name IS NOT NULL THEN m.supplier_country END AS supplier_country,
+       CAST(SUM(m.sale_total_price) AS DOUBLE) AS revenue, AVG(CAST(p.price AS DOUBLE)) AS avg_price,
+       COUNT(DISTINCT m.id) AS orders_cnt
+FROM mock_data m LEFT JOIN ({DIM_PRODUCT}) p ON m.sale_product_id = p.product_id
+WHERE m.id IS NOT NULL AND m.sale_date IS NOT NULL
+GROUP BY {", ".join(f"m.{c}" for c in _SUPPLIER)}"""
+
 MART_SALES_BY_TIME = f"""WITH {_FACT}
 SELECT year, month, CAST(SUM(total_price) AS DOUBLE) AS revenue, COUNT(DISTINCT sale_id) AS orders_cnt,
        AVG(sale_quantity) AS avg_order_size

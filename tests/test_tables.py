@@ -80,3 +80,15 @@ def test_slices_hold_each_row_once(spark, ids):
     if ids:
         counts = [rows.where(p).count() for p in slice_predicates(slices)]
         assert counts == [r.row_count for r in found]
+
+
+def test_bucketed_table_grows_with_its_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(buckets, "LEAST_BUCKETS", 2)
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 20)
+    table = BucketedTable(spark, f"{scratch}/growing", ["id"])
+    table.create(spark.range(0))
+    for start in (0, 100, 200):
+        rows = spark.range(start, start + 110)
+        table.merge(rows, rows)
+    assert _ids(table.read()) == list(range(310))
+    assert table._current()[1] > 2
