@@ -33,7 +33,7 @@ _STEP_TEXTS = 256
 _STEP_SEQUENCES = 4096
 _SPACE = 32
 #: Hash values a text is chosen by.
-_BUCKETS = 1 << 20
+_BUCKETS = 1 << 40
 
 
 @lru_cache(maxsize=1)
@@ -147,6 +147,11 @@ def _language_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": lang, "dimension": np.arange(DIMENSIONS), "total": vector})
 
 
+def _chosen_hashes(texts: int, wanted: int) -> int:
+    """How many of the hash values choose about `wanted` of so many texts; never none."""
+    return max(1, wanted * _BUCKETS // texts)
+
+
 def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Prototypes from rows with a text and a language; rows lacking either are ignored.
 
@@ -159,7 +164,7 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per
     sizes = {r["lang"]: r["count"] for r in rows.select("lang", digest).distinct().groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32))
-    bounds = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, texts_per_language * _BUCKETS // n)])
+    bounds = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, _chosen_hashes(n, texts_per_language))])
     chosen = rows.where(F.pmod(digest, F.lit(_BUCKETS)) < bounds[F.col("lang")]).distinct()
     # The chosen texts are small but take long, so they are spread over all cores.
     chosen = chosen.repartition(labelled.sparkSession.sparkContext.defaultParallelism)

@@ -36,15 +36,18 @@ PATTERNS = {
     "card": _START + r"(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}([ -])\d{6}\2\d{5})" + _END,
     "ssn": _START + r"\d{3}-\d\d-\d{4}" + _END,
     "ip": rf"(?<![\p{{L}}\p{{N}}_.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\p{{L}}\p{{N}}_]|\.\d)",
-    "date": _START + r"(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?-\d\d?-\d{4}|(?<!\d\.)\d\d?\.\d\d?\.\d{4}(?!\.\d))" + _END,
+    "date": _START + r"(?:\d{4}-\d\d-\d\d(?=T\d\d:)|(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?-\d\d?-\d{4}|(?<!\d\.)\d\d?\.\d\d?\.\d{4}(?!\.\d))" + _END + ")",
     "phone": rf"(?<![\p{{L}}\p{{N}}_+])(?:{'|'.join(_PHONES)})" + _END,
 }
 ANY = "|".join(PATTERNS.values())
 
 #: Turns of the network, an even number; each changes one half by a keyed hash of the other.
 TURNS = 8
-#: Dates from this one on for 250 * 292 days (into 2099) are exchanged with each other.
-FIRST_DAY, DAY_HALVES = "1900-01-01", (250, 292)
+#: Country codes of phone numbers; those not listed have three digits.
+COUNTRY_CODE = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: Dates from this one on for 250 * 292 days (into 2099) are exchanged with each other, as are those of
+#: each other such period between the years 101 and 9894.
+FIRST_DAY, DAY_HALVES, PERIODS = "1900-01-01", (250, 292), (-9, 39)
 
 
 def _hash(key: str, *parts: Column) -> Column:
@@ -109,8 +112,11 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Permutes the number behind the country code and the 0 of national calls."""
-    code = F.regexp_extract(value, r"^(?:\+\d{1,3}[ .-]?\(0\)|\+\d{1,3}(?=[ ./(-])|\+\d|\(?0{1,2})?", 0)
+    """Permutes the number behind the country code and the 0 of national calls.
+
+    So all spellings of a number, in any grouping, with + or 00 or as a national call, stay linked.
+    """
+    code = F.regexp_extract(value, rf"^(?:(?:\+|00){COUNTRY_CODE}(?:[ .-]?\(0\))?|\(?0)?", 0)
     rest = F.substr(value, F.length(code) + 1)
     return F.concat(code, let(rest, lambda r: _refilled(r, _permuted_digits(_digits(r), key))))
 
@@ -138,9 +144,10 @@ def _date(value: Column, key: str) -> Column:
     """A date that ends with the year is read day first, or else month first; its pseudonym likewise."""
     def other(date: Column, form: str) -> Column:
         number = F.datediff(F.try_to_date(date, form), F.lit(FIRST_DAY).cast("date"))
-        moved = permuted(number, *map(F.lit, DAY_HALVES), key).cast("int")
-        valid = number.between(0, DAY_HALVES[0] * DAY_HALVES[1] - 1)
-        return F.when(valid, F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), moved), form))
+        days = DAY_HALVES[0] * DAY_HALVES[1]
+        period = F.floor(number / days).cast("int")
+        moved = permuted(F.pmod(number, F.lit(days)), *map(F.lit, DAY_HALVES), key).cast("int") + period * days
+        return F.when(period.between(*PERIODS), F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), moved), form))
 
     mark = F.regexp_extract(value, "[./-]", 0)
     day, month, year = (F.split_part(F.translate(value, ".-", "//"), F.lit("/"), F.lit(k)) for k in (1, 2, 3))

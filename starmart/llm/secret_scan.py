@@ -3,9 +3,8 @@
 Three kinds count by themselves: a value assigned to a name such as `password` or `api_key`, an
 access identifier (`AKIA...`), and a long hexadecimal run. Other parts of credentials are too
 common to report alone: a bare 40-character key, a service address, a user name. Those count
-only where parts that complete each other lie together: all parts of a text are joined with
-those of another role whose interval, widened by a reach, meets theirs within the same
-paragraph. One sweep over the parts in order, forth and back, finds these joins.
+only where parts that complete each other lie together: secrets are joined with identifiers and
+endpoints whose interval, widened by a reach, meets theirs within the same paragraph. One sweep over the parts in order, forth and back, finds these joins.
 
 Everything happens within a row, so texts aren't shuffled. Only texts with a part at all get
 past the patterns.
@@ -27,7 +26,7 @@ STRONG = {
 WEAK = {
     "key": (r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-]|\.[A-Za-z0-9+/=_-])", 0, 40),
     "endpoint": (r"(?<![A-Za-z0-9])(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[A-Za-z0-9][^\s\"'<>]{3,}+", 0, 8),
-    "identity": (r"""(?<![A-Za-z0-9_])(?i:user(?:_?name)?|login|client_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]{3,100})""", 1, 3),
+    "identity": (r"""(?<![A-Za-z0-9_])(?i:user(?:_?name)?|login|client_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]{3,}+)""", 1, 3),
 }
 KINDS = STRONG | WEAK
 #: What a part adds to a usable credential.
@@ -66,13 +65,13 @@ def _role(span: Column) -> Column:
 
 
 def _linked(parts: Column, forth: bool) -> Column:
-    """Weak parts with a part of another role within reach before them (or behind them)."""
+    """Weak parts that complete one within reach before them (or behind them): one of the two is a secret."""
     start = F.struct(F.expr(_NO_SPANS).alias("found"), *[F.lit(None).cast("int").alias(r) for r in sorted(set(ROLES.values()))])
 
     def step(s: Column, p: Column) -> Column:
         ends = p["kind"] == "break"
         near = lambda edge: F.coalesce((p["start"] - edge if forth else edge - p["stop"]) <= REACH, F.lit(False))
-        others = [near(s[r]) & (_role(p) != r) for r in sorted(set(ROLES.values()))]
+        others = [near(s[r]) & ((_role(p) == "secret") != (r == "secret")) for r in sorted(set(ROLES.values()))]
         joined = p["kind"].isin(*WEAK) & (others[0] | others[1] | others[2])
         edge = p["stop"] if forth else p["start"]
         return F.struct(F.when(joined, F.concat(s["found"], F.array(p))).otherwise(s["found"]).alias("found"),

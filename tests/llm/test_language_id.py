@@ -1,9 +1,10 @@
 """Held-out accuracy of the language profiles, and texts without a language."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.language_id import learn, letter_vectors, sequence_vectors
+from starmart.llm.language_id import _BUCKETS, _chosen_hashes, learn, letter_vectors, sequence_vectors
 from starmart.llm.queries import document_languages
 
 
@@ -45,3 +46,8 @@ def test_nothing_to_learn_from(spark):
     model = learn(spark.createDataFrame([], "text string, lang string"))
     found = spark.createDataFrame([("words",)], "text string").select(model.predict(F.col("text")).alias("f")).first().f
     assert (found.lang_pred, found.score) == ("und", 0.0)
+
+
+def test_languages_of_any_size_are_learned():
+    assert _chosen_hashes(10**10, 4000) / _BUCKETS * 10**10 == pytest.approx(4000, rel=0.01)
+    assert _chosen_hashes(10**20, 4000) == 1
