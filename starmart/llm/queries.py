@@ -30,7 +30,7 @@ from starmart.sources.inputs import read_parquet_table
 #: Public vocabulary for many languages, in the folder that TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Vocabularies to align: a byte-level one and one of pieces.
-BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 #: Environment variable with the secret key of the pseudonyms.
 PSEUDONYM_KEY = "PSEUDONYM_KEY"
 

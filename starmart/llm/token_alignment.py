@@ -14,6 +14,7 @@ are joined doesn't matter, so Spark joins a document's fragments in a tree over
 
 from __future__ import annotations
 
+import base64
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -27,8 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
+from starmart.llm.byte_bpe import SPLIT_PATTERN
 from starmart.llm.scratch import Scratch
 from starmart.llm.shingles import steps
 
@@ -65,7 +67,7 @@ class Fragment(NamedTuple):
     end: str
 
 
-def link_up(parts: Iterable[Groups]) -> Groups:
+def link_up(parts: Iterable[tuple[bool, int, int, str, bytes]]) -> Groups:
     """The groups of neighbouring stretches."""
     parts = list(parts)
     if not parts:
@@ -74,16 +76,6 @@ def link_up(parts: Iterable[Groups]) -> Groups:
     return Groups(all(exact), sum(n_a), sum(n_b), ";".join(filter(None, texts)), b"".join(links))
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letter by which a byte-level vocabulary writes each byte.
-
-    Visible characters stand for themselves, all other bytes for the letters from U+0100 on.
-    """
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(others)}
-
-
 class Vocabulary:
     """The bytes of each token id, with room for ids that have none."""
 
@@ -100,11 +92,9 @@ class Aligner:
     """Both vocabularies, with a worker's memory of words."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        self.encoder_a = Tokenizer.from_buffer(byte_level)
-        self.encoder_a.encode_special_tokens = True
-        letters = _byte_letters()
-        names = self.encoder_a.get_vocab(with_added_tokens=False)
-        self.a = Vocabulary({i: bytes(map(letters.__getitem__, name)) for name, i in names.items() if letters.keys() >= set(name)})
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, byte_level.splitlines()))}
+        self.encoder_a = Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.a = Vocabulary({rank: token for token, rank in ranks.items()})
         self.encoder_b = b = SentencePieceProcessor(model_proto=pieces)
         names = [b.id_to_piece(i) for i in range(b.get_piece_size())]
         if any(re.search("[^▁]▁", name) for name in names):
@@ -113,20 +103,21 @@ class Aligner:
         self.space = b.piece_to_id("▁")
         # Ids as text, by what follows them: another id of the group, b's ids, a group, a word.
         self.names = np.array([[f"{i}{mark}" for i in range(max(self.a.size, self.b.size))] for mark in ",|;\n"], object)
-        self.known: dict[str, Groups] = {}
+        # The fields of each word's groups. Python's garbage collector skips plain tuples of such values.
+        self.known: dict[str, tuple[bool, int, int, str, bytes]] = {}
 
     def learn(self, words: set[str]) -> list[str]:
         """Align the words not known yet, each following a space, and return them."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = [w for w in words if w not in self.known]
-        a = [e.ids for e in self.encoder_a.encode_batch_fast([" " + w for w in new], add_special_tokens=False)]
+        a = [self.encoder_a.encode_ordinary(" " + w) for w in new]
         # A space at the text's end is followed by an empty word.
         b = [ids or [self.space] for ids in self.encoder_b.encode(new, num_threads=1)]
         if not self._align(new, a, b):
             for i, word in enumerate(new):
                 if not self._align([word], a[i : i + 1], b[i : i + 1]):
-                    self.known[word] = Groups(exact=False)
+                    self.known[word] = tuple(Groups(exact=False))
         return new
 
     def _align(self, words: list[str], a: list[list[int]], b: list[list[int]]) -> bool:
@@ -150,7 +141,7 @@ class Aligner:
         mark[place_b[last_b[ends - 1]]] = 3
         first = 0
         for word, text, n_a, n_b, last in zip(words, "".join(self.names[mark, ids]).split("\n"), map(len, a), map(len, b), ends.tolist()):
-            self.known[word] = Groups(True, n_a, n_b, text, links[first:last].tobytes())
+            self.known[word] = (True, n_a, n_b, text, links[first:last].tobytes())
             first = last
         return True
 
@@ -216,7 +207,7 @@ def _columns(found: list[Groups]) -> dict[str, object]:
 
 
 class TokenAlignment:
-    """Aligns a byte-level BPE vocabulary (a `tokenizers` file) with a SentencePiece model.
+    """Aligns a byte-level BPE vocabulary (a rank file) with a SentencePiece model.
 
     Both files are read where this is created and sent to each executor once (a few megabytes).
     """

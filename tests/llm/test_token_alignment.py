@@ -25,7 +25,8 @@ def aligner():
 @pytest.fixture(scope="module")
 def whole_text():
     """Groups of a text, from whole encodings and the characters they decode to."""
-    a, b = Tokenizer.from_file(FILES[0]), SentencePieceProcessor(model_file=FILES[1])
+    # The same vocabulary as another library reads it.
+    a, b = Tokenizer.from_file(FILES[0].replace(".tiktoken", ".json")), SentencePieceProcessor(model_file=FILES[1])
     a.encode_special_tokens = True
 
     def groups(text):
