@@ -9,24 +9,35 @@ multi-line CSV reader, this one splits files, and keeps every record's number an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def read_lines(spark: SparkSession, folder: str, named_by_folder: bool = False) -> DataFrame:
+    """Lines of every file in `folder`: file_name, block, line_no, which grows along a block, and line."""
+    block = F.col("_metadata.file_block_start").alias("block")
+    if named_by_folder:
+        lines = spark.read.schema("value string, file_name string").text(folder, lineSep="\n").select("file_name", block, "value")
+    else:
+        lines = spark.read.text(folder, lineSep="\n").select(F.col("_metadata.file_name").alias("file_name"), block, "value")
+    # One task reads a block in order.
+    return lines.select("file_name", "block", F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+
+
+def join_lines(lines: Column) -> Column:
+    """A record from its lines, without the carriage return of a Windows line break at its end."""
+    return F.regexp_replace(F.array_join(lines, "\n"), "\r\\z", "")
+
+
 def read_csv_records(spark: SparkSession, folder: str, named_by_folder: bool = False) -> DataFrame:
     """Records of every file in `folder`: file_name, record_no (from 1) and record.
 
     With `named_by_folder`, an export's name is that of the folder `file_name=<name>` around
     its file, as Spark's partitioned writes lay them out. Empty files hold no records. A quote
-    that never closes takes in what follows it in its own file, and in no other.
+    that never closes takes in what follows it in its own file, and in no other; `damaged_csv`
+    reads such files with less loss.
     """
-    block = F.col("_metadata.file_block_start").alias("block")
-    if named_by_folder:
-        lines = spark.read.schema("value string, file_name string").text(folder, lineSep="\n").select("file_name", block, "value")
-    else:
-        lines = spark.read.text(folder, lineSep="\n").select(F.col("_metadata.file_name").alias("file_name"), block, "value")
-    # Ids grow along a block, since one task reads it in order.
-    lines = lines.select("file_name", "block", F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+    lines = read_lines(spark, folder, named_by_folder)
     place = Window.partitionBy("file_name", "block").orderBy("line_no")
     quotes = F.length("line") - F.length(F.translate("line", '"', ""))
     before = F.coalesce(F.sum(quotes).over(place.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -45,5 +56,5 @@ def read_csv_records(spark: SparkSession, folder: str, named_by_folder: bool = F
     numbered = counted.join(blocks.select("file_name", "block", "inside", "records_before"), ["file_name", "block"])
     number = F.col("records_before") + F.when(F.col("inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
     parts = F.array_sort(F.collect_list(F.struct("block", "line_no", "line")))
-    joined = F.array_join(F.transform(parts, lambda x: x["line"]), "\n")
-    return numbered.groupBy("file_name", number.alias("record_no")).agg(F.regexp_replace(joined, "\r\\z", "").alias("record"))
+    return numbered.groupBy("file_name", number.alias("record_no")).agg(parts.alias("lines")).select(
+        "file_name", "record_no", join_lines(F.col("lines.line")).alias("record"))

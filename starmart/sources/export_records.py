@@ -7,12 +7,15 @@ position to the 50 staging columns.
 
 Rules: double-quote quoting with doubled quotes inside; an unquoted empty field is NULL and a
 quoted empty field is ''; text is kept exactly. A record is malformed when it has other than
-50 fields, a quoted field that never closes, or a value that does not fit its column's type. Parsing is a per-record projection
-of built-in expressions, so it runs in every task with no shuffle and no Python.
+50 fields, a quoted field that never closes, a line break outside quotes, or a value that does
+not fit its column's type. Parsing is a per-record projection of built-in expressions, so it runs
+in every task with no shuffle and no Python.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +44,16 @@ _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _UNCLOSED = '(?:^|,)"'
 
 
-def parse_export_records(records: DataFrame) -> DataFrame:
+def parse_export_records(records: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Data records of every file, typed, with `reason` NULL for a well-formed record.
 
-    Columns: file_name, record_no, record, the 50 staging columns, reason.
+    Columns: file_name, record_no, record, the `carried` columns of `records`, the 50 staging
+    columns, reason.
     """
     data = records.where(F.col("record_no") != 1)
     fields = F.from_csv(F.col("record"), _TEXT_SCHEMA, CSV_OPTIONS)
     parsed = data.select(
-        "file_name", "record_no", "record", F.regexp_replace("record", _QUOTED, "").alias("_bare"), fields.alias("_f")
+        "file_name", "record_no", "record", *carried, F.regexp_replace("record", _QUOTED, "").alias("_bare"), fields.alias("_f")
     )
     field_count = F.length("_bare") - F.length(F.translate("_bare", ",", "")) + 1
     values, checks = [], []
@@ -58,11 +62,13 @@ def parse_export_records(records: DataFrame) -> DataFrame:
         values.append(value.alias(f.name))
         checks.append(F.when(~ok, F.lit(f"invalid {f.dataType.simpleString()} in {f.name}")))
     reason = F.when(F.col("_bare").rlike(_UNCLOSED), F.lit("quoted field never closes")).when(
+        F.contains("_bare", F.lit("\n")), F.lit("line break outside quotes")
+    ).when(
         field_count != FIELD_COUNT,
         F.concat(F.lit(f"expected {FIELD_COUNT} fields, found "), field_count.cast("string")),
     )
     reason = F.coalesce(reason, *checks)
-    row = F.struct(F.col("file_name"), F.col("record_no"), F.col("record"), *values, reason.alias("reason"))
+    row = F.struct(F.col("file_name"), F.col("record_no"), F.col("record"), *carried, *values, reason.alias("reason"))
     # The typed row leaves through a one-row generator. A later filter on its columns (such as
     # "reason IS NULL") cannot be pushed below a generator, so it cannot inline the CSV parse
     # into its condition once per field; each record is parsed exactly once.
