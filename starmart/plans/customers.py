@@ -30,6 +30,32 @@ def reused_order_ids(fact: DataFrame) -> DataFrame:
     )
 
 
+def active_customers_by_day(fact: DataFrame) -> DataFrame:
+    """Per day with sales: distinct customers who bought in the 30 and the 365 days that end with it.
+
+    A purchase makes its customer active until the period ends or the next purchase takes over.
+    Adding up who became active and who ceased to be, day by day, counts every customer once
+    without comparing days with each other.
+    """
+    day = F.expr("make_date(date_key DIV 10000, date_key DIV 100 % 100, date_key % 100)")
+    visits = fact.select(day.alias("full_date"), "customer_id").distinct()
+    following = F.lead("full_date").over(Window.partitionBy("customer_id").orderBy("full_date"))
+    visits = visits.withColumn("_next", following).withColumn("_one", F.col("customer_id").isNotNull().cast("long"))
+
+    def change(date: Column, month: Column, year: Column, sold: bool) -> Column:
+        return F.struct(date.alias("full_date"), month.alias("month"), year.alias("year"), F.lit(sold).alias("sold"))
+
+    def end(days: int) -> Column:
+        return F.least(F.date_add("full_date", days), "_next")
+
+    one, none = F.col("_one"), F.lit(0).cast("long")
+    changes = F.array(change(F.col("full_date"), one, one, True), change(end(30), -one, none, False), change(end(365), none, -one, False))
+    daily = visits.select(F.inline(changes)).groupBy("full_date").agg(F.sum("month").alias("month"), F.sum("year").alias("year"), F.max("sold").alias("sold"))
+    so_far = Window.orderBy("full_date").rowsBetween(Window.unboundedPreceding, 0)
+    counts = {"customers_30d": F.sum("month").over(so_far), "customers_365d": F.sum("year").over(so_far)}
+    return daily.withColumns(counts).where("sold").select("full_date", *counts)
+
+
 def customer_cohort_retention(fact: DataFrame) -> DataFrame:
     """Per month of first purchase and months since then: returning customers and their revenue.
 

@@ -9,12 +9,13 @@ other's tables, and return what they wrote, read back from the catalog.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schema as S
-from starmart.plans import checks, customers, incremental, marts, merges, pipeline, reports, star
+from starmart.plans import checks, customers, erasure, forecast, incremental, marts, merges, pipeline, reports, star
 from starmart.sources.export_records import parse_export_records, well_formed
 from starmart.sources.inputs import read_export_records, read_manifest, read_staging
 from starmart.sources.slices import read_slices
@@ -176,6 +177,17 @@ def reused_order_ids(spark: SparkSession, folder: str) -> DataFrame:
     return customers.reused_order_ids(_star(spark, folder)["fact_sales"])
 
 
+def active_customers_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of the active customer base on every day with sales."""
+    return customers.active_customers_by_day(_star(spark, folder)["fact_sales"])
+
+
+def category_sales_forecast(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
+    """Units that each category is expected to sell in the months of `year`, beside those it sold."""
+    s = _star(spark, folder)
+    return forecast.category_sales_forecast(s["fact_sales"], s["dim_product"], year)
+
+
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_cohort_retention(_star(spark, folder)["fact_sales"])
 
@@ -274,6 +286,19 @@ def scheduled_warehouse_refresh(spark: SparkSession, folder: str, database: str
     return first.withColumnRenamed("row_count", "first_rows").join(final.withColumnRenamed("row_count", "final_rows"), "table_name")
 
 
+def erase_lapsed_customers(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Staging after the personal data of customers who last bought before `cutoff` was erased.
+
+    The staging table, the fact and the customer tables are first published, then erased from.
+    """
+    warehouse = new_warehouse(spark, "erase_lapsed_customers")
+    staging = warehouse.replace(read_staging(spark, folder), pipeline.STAGING, schema=S.STAGING)
+    warehouse.replace(star.fact_sales(staging), "fact_sales", schema=S.STAR_TABLES["fact_sales"])
+    warehouse.replace(star.dim_customer(staging), "dim_customer", schema=S.DIM_CUSTOMER)
+    erasure.erase_lapsed_customers(warehouse, cutoff)
+    return warehouse.table(pipeline.STAGING)
+
+
 def marts_published_check(spark: SparkSession, folder: str) -> DataFrame:
     """Refreshes the marts, then checks that all six exist and counts their rows."""
     warehouse = new_warehouse(spark, "marts_published_check")

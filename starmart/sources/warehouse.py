@@ -169,6 +169,14 @@ class Warehouse:
             while len(locations) > 1:
                 _delete_folder(self.spark, locations.pop(0))
 
+    def earlier_versions(self, table: str) -> list[str]:
+        """Folders of the table's versions that still have files but are not the current one."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder(table))
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = [s.getPath() for s in files.listStatus(path)] if files.exists(path) else []
+        current = self.location(table).split("/")
+        return [p.toString() for p in found if p.getName() not in current and files.getContentSummary(p).getLength() > 0]
+
     def reload(self, df: DataFrame, table: str, *, sort_by: Sequence[str] = ()) -> DataFrame:
         """Replace the rows of an existing table but keep its definition (columns, properties).
 

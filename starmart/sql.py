@@ -244,6 +244,17 @@ SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY orders_to
        orders_together / (SELECT count(*) FROM baskets o WHERE o.product_id = pairs.product_id) AS share
 FROM pairs QUALIFY rank <= 5"""
 
+ACTIVE_CUSTOMERS_BY_DAY = f"""WITH {_FACT},
+visits AS (SELECT DISTINCT make_date(year, month, date_key % 100) AS d, customer_id FROM fact)
+SELECT day.d AS full_date, count(DISTINCT v.customer_id) FILTER (v.d > day.d - 30) AS customers_30d,
+       count(DISTINCT v.customer_id) AS customers_365d
+FROM (SELECT DISTINCT d FROM visits) day JOIN visits v ON v.d <= day.d AND v.d > day.d - 365 GROUP BY day.d"""
+
+# Customers who last bought before 2024 lose their attributes; rows without an id go by their own date.
+ERASE_LAPSED_CUSTOMERS = f"""WITH last AS (SELECT sale_customer_id AS c, max(sale_date) AS d FROM mock_data GROUP BY 1)
+SELECT m.* REPLACE ({", ".join(f"CASE WHEN coalesce(CASE WHEN m.sale_customer_id IS NULL THEN m.sale_date ELSE last.d END < DATE '2024-01-01', false) THEN NULL ELSE m.{c} END AS {c}" for _, c in _CUSTOMER)})
+FROM mock_data m LEFT JOIN last ON m.sale_customer_id = last.c"""
+
 CUSTOMER_COHORT_RETENTION = f"""WITH {_FACT},
 lines AS (SELECT customer_id, year * 12 + month - 1 AS m, total_price FROM fact WHERE customer_id IS NOT NULL),
 firsts AS (SELECT customer_id, min(m) AS c FROM lines GROUP BY customer_id),

@@ -34,6 +34,8 @@ CASES = {
     "mart_sales_by_category_month_rollup": (Q.mart_sales_by_category_month_rollup, sql.MART_SALES_BY_CATEGORY_MONTH_ROLLUP),
     "products_bought_together": (Q.products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER),
     "reused_order_ids": (Q.reused_order_ids, sql.REUSED_ORDER_IDS),
+    "active_customers_by_day": (Q.active_customers_by_day, sql.ACTIVE_CUSTOMERS_BY_DAY),
+    "erase_lapsed_customers": (Q.erase_lapsed_customers, sql.ERASE_LAPSED_CUSTOMERS),
     "customer_cohort_retention": (Q.customer_cohort_retention, sql.CUSTOMER_COHORT_RETENTION),
     "customer_rfm_scores": (Q.customer_rfm_scores, sql.CUSTOMER_RFM_SCORES),
     "dim_customer_history": (Q.dim_customer_history, sql.DIM_CUSTOMER_HISTORY),
