@@ -7,7 +7,8 @@ documents and refines around the cut, so the driver sees a few thousand sums how
 documents there are, and a cut lies between two documents if need be.
 
 Dimensions depend on the text alone and equal values are ordered by the text's hash, so copies of
-a text stay together unless they outweigh a share of a shard; then they are cut as well.
+a text lie side by side. Those of a heavy text are dealt whole, in proportion and in the same order,
+and the cut between the other documents evens out the sides. Only copies that outweigh a shard are cut.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ KEY_BITS = DIGIT_BITS * DIGITS
 VALUE_BITS = 24
 #: What isn't cut any more, as a share of a shard's bytes.
 UNCUT = 0.005
+#: Node of the rows that don't take part in the cuts.
+DEALT_WHOLE = -1
 #: Rows of a numbering step; see `_slots`.
 NUMBERED_ROWS = 1 << 16
 
@@ -37,6 +40,16 @@ def text_measures(text: Column) -> dict[str, Column]:
             "spacing": (F.length(text) - F.length(F.translate(text, " ", ""))) / chars}
 
 
+@dataclass
+class HeavyText:
+    """A text whose copies stay together, with its values of the dimensions."""
+
+    text_key: int
+    values: dict[str, int]
+    size: int
+    node: int = 0
+
+
 @dataclass
 class Node:
     """Documents to deal into shards `first` to `first + shards - 1`, and where they are cut.
@@ -83,15 +96,38 @@ class Node:
         return F.shiftright(key, DIGIT_BITS * (DIGITS - 1 - self.known % DIGITS)).bitwiseAND(F.lit((1 << DIGIT_BITS) - 1))
 
 
-def _find_cuts(rows: DataFrame, nodes: list[Node], dimensions: list[str]) -> None:
-    """Choose each node's widest dimension and its cut."""
+def _heavy_texts(rows: DataFrame, shards: int, dimensions: list[str]) -> list[HeavyText]:
+    """Texts that weigh more than what isn't cut any more, but no more than a shard: at most `shards / UNCUT`."""
+    share = (rows.agg(F.sum("size")).first()[0] or 0) / shards
+    weights = rows.groupBy("text_key", *dimensions).agg(F.sum("size").alias("bytes")).where(F.col("bytes").between(UNCUT * share, share))
+    return [HeavyText(r["text_key"], {d: r[d] for d in dimensions}, r["bytes"]) for r in weights.collect()]
+
+
+def _deal_heavy_texts(node: Node, heavy: list[HeavyText], share: float) -> int:
+    """Deal a node's heavy texts to its sides, the first ones before the cut; returns the bytes there."""
+    total, before = sum(h.size for h in heavy), 0
+    for h in sorted(heavy, key=lambda h: (h.values[node.dimension], h.text_key)):
+        if before + h.size / 2 <= total * share:
+            before += h.size
+        else:
+            h.node = node.first + node.shards - node.shards // 2
+    return before
+
+
+def _find_cuts(rows: DataFrame, nodes: list[Node], dimensions: list[str], heavy: list[HeavyText]) -> None:
+    """Choose each node's widest dimension and its cut, and deal out its heavy texts."""
     widths = [(F.max(d) - F.min(d)).alias(d) for d in dimensions]
     measured = {r["node"]: r for r in rows.groupBy("node").agg(F.sum("size").alias("bytes"), *widths).collect()}
     for n in nodes:
         found = measured.get(n.first)
         n.dimension = max(dimensions, key=lambda d: found[d]) if found else dimensions[0]
-        size = found["bytes"] if found else 0
-        n.target, n.uncut = size * (n.shards - n.shards // 2) / n.shards, UNCUT * size / n.shards
+        whole = [h for h in heavy if h.node == n.first]
+        light = found["bytes"] if found else 0
+        size = light + sum(h.size for h in whole)
+        share = (n.shards - n.shards // 2) / n.shards
+        # The light texts even out the sides as far as they go.
+        n.target = min(max(size * share - _deal_heavy_texts(n, whole, share), 0), light)
+        n.uncut = UNCUT * size / n.shards
     open_ = nodes
     while open_:
         digit = F.coalesce(*[F.when(n.agrees(), n.next_digit()) for n in open_]).alias("digit")
@@ -114,6 +150,17 @@ def _find_cuts(rows: DataFrame, nodes: list[Node], dimensions: list[str]) -> Non
         open_ = rest
 
 
+def _with_places(rows: DataFrame, heavy: list[HeavyText], scratch: Scratch) -> DataFrame:
+    """Adds `place`, the node of a heavy text; NULL for other rows."""
+    if not heavy:
+        return rows.withColumn("place", F.lit(None).cast("int"))
+    names = ["text_key", *heavy[0].values]
+    places = rows.sparkSession.createDataFrame(
+        [(h.text_key, *h.values.values(), h.node) for h in heavy], ", ".join(f"{n} long" for n in names) + ", place int")
+    # Written, so that Spark knows the size and can choose how to join.
+    return rows.join(scratch.save(places.coalesce(1)), names, "left")
+
+
 def _slots(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Adds `slot`, which counts a shard's rows from 0 without gaps.
 
@@ -148,13 +195,16 @@ def assign_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", text_
         scaled[d] = F.floor((F.col(d) - low) / ((high - low) or 1.0) * ((1 << VALUE_BITS) - 1)).cast("long")
     low_bits = lambda c, bits: c.bitwiseAND(F.lit((1 << bits) - 1))
     keys = {"text_key": low_bits(F.col("hash"), KEY_BITS - VALUE_BITS), "row_key": low_bits(F.xxhash64("row"), KEY_BITS)}
-    rows = scratch.save(rows.withColumns(scaled | keys).withColumn("node", F.lit(0)).drop("hash"))
+    rows = scratch.save(rows.withColumns(scaled | keys).drop("hash"))
+    heavy = _heavy_texts(rows, shards, list(measures))
+    rows = _with_places(rows, heavy, scratch).withColumn("node", F.when(F.col("place").isNull(), 0).otherwise(DEALT_WHOLE)).drop("place")
     nodes = [Node(0, shards)]
     while nodes := [n for n in nodes if n.shards > 1]:
-        _find_cuts(rows, nodes, list(measures))
+        _find_cuts(rows, nodes, list(measures), heavy)
         # A node is named by its first shard; the part behind the cut gets a new name.
         upper = F.coalesce(*[F.when((F.col("node") == n.first) & ~n.below(), n.first + n.shards - n.shards // 2) for n in nodes], "node")
         rows = scratch.save(rows.withColumn("node", upper))
         nodes = [side for n in nodes for side in (Node(n.first, n.shards - n.shards // 2), Node(n.first + n.shards - n.shards // 2, n.shards // 2))]
-    placed = _slots(rows.select("row", "id", "size", "text_crc32", F.col("node").alias("shard")), scratch)
+    rows = _with_places(rows, heavy, scratch)
+    placed = _slots(rows.select("row", "id", "size", "text_crc32", F.coalesce("place", "node").alias("shard")), scratch)
     return placed.select(F.col("id").alias(id_column), "size", "text_crc32", "shard", F.col("slot").cast("long"))
