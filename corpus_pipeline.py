@@ -8,6 +8,7 @@ reads `documents` and `benchmark` in FOLDER and writes the encoded corpus to OUT
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,13 +64,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The encoded corpus. Each stage's result is written, so a lost executor costs one stage at most."""
+#: Why documents go in a stage.
+REASONS = {
+    "language": "no letter in the text",
+    "near-duplicates": "near copy of a document that stays",
+    "benchmark leaks": "holds a passage of a benchmark item",
+}
+
+
+def run_stages(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
+    """The documents and what each stage made of them, written, so a lost executor costs one stage at most."""
     scratch = Scratch(spark, "corpus")
-    docs = read_parquet_table(spark, sf_dir, "documents")
+    results = [read_parquet_table(spark, sf_dir, "documents")]
     for _, stage in STAGES:
-        docs = scratch.save(stage(spark, docs, sf_dir))
-    return docs
+        results.append(scratch.save(stage(spark, results[-1], sf_dir)))
+    return results
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The encoded corpus."""
+    return run_stages(spark, sf_dir)[-1]
+
+
+def report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per stage: documents and bytes that it was given and kept, and why the others went.
+
+    Bytes are those of the texts in UTF-8, and four for each token once texts are encoded.
+    """
+    sizes = []
+    for step, docs in enumerate(run_stages(spark, sf_dir)):
+        size = F.octet_length("text") if "text" in docs.columns else 4 * F.col("n_tokens")
+        total = F.coalesce(F.sum(size.cast("long")), F.lit(0))
+        sizes.append(docs.agg(F.lit(step).alias("step"), F.count("*").alias("rows_kept"), total.alias("bytes_kept")))
+    kept = reduce(DataFrame.unionByName, sizes)
+    given = kept.select((F.col("step") + 1).alias("step"), F.col("rows_kept").alias("rows_in"), F.col("bytes_kept").alias("bytes_in"))
+    names = spark.createDataFrame([(i, name, REASONS.get(name)) for i, (name, _) in enumerate(STAGES, 1)], "step int, stage string, reason string")
+    dropped = F.col("rows_in") - F.col("rows_kept")
+    return names.join(given, "step").join(kept, "step").select(
+        "step", "stage", "rows_in", "rows_kept", "bytes_in", "bytes_kept", dropped.alias("rows_dropped"), F.when(dropped > 0, F.col("reason")).alias("reason"))
 
 
 if __name__ == "__main__":
