@@ -39,6 +39,37 @@ def test_layouts_around_articles(spark):
     assert extracted(spark, *pages) == ["Cats They sleep."] * 4 + [f"Cats {text}", "They sleep.", "Cats They sleep.", f"Cats {text}"]
 
 
+LONG = "Cats sleep for most of the day and wake when it gets dark. " * 5
+LINKS = "<ul><li><a href=1>Home</a></li><li><a href=2>News</a></li><li><a href=3>About us</a></li></ul>"
+#: Made-up pages whose article is "How cats sleep well", LONG, "Really.", LONG.
+LAYOUTS = {
+    "plain elements": "{links}<h1>{head}</h1><p>{long}</p><p>Really.</p><p>{long}</p>{links}",
+    "a menu with a heading": "<div>Menu</div>{links}<h1>{head}</h1><p>{long}</p><p>Really.</p><p>{long}</p>",
+    "only tables": "<table><tr><td>{links}</td><td><h2>{head}</h2>{long}<p>Really.<p>{long}</td></tr></table>",
+    "a page builder": "{links}<div class='widget widget-text'><div>{long}</div></div>",
+    "a topic named like a widget": "<article><h1>{head}</h1><div class='social-history'><p>{long}</p><p>Really.</p></div><div class='notice-periods'>{long}</div></article>",
+    "an article in a notice": "<article><h1>{head}</h1><p>{long}</p><p>Really.</p><div class='notice'>{long}</div></article>",
+    "text around the article": "<div>Win a {long}</div><article><h1>{head}</h1><p>{long}</p><p>Really.</p><p>{long}</p></article><div>{long}</div>",
+    "teasers marked as articles": "<h1>{head}</h1><p>{long}</p><p>Really.</p><p>{long}</p><aside><article>Dogs</article><article>Birds</article></aside>",
+    "an author below the heading": "{links}<h1>{head}</h1><p>By Ann</p><p>{long}</p><p>Really.</p><p>{long}</p>",
+    "a short advert in the text": "<h1>{head}</h1><p>{long}</p><div class='ad-slot'>Buy food now.</div><p>Really.</p><p>{long}</p>",
+    "long comments": "<h1>{head}</h1><p>{long}</p><p>Really.</p><p>{long}</p><div id='comments'><p>{long}</p><p>{long}</p></div>",
+    "a rights line": "<h1>{head}</h1><p>{long}</p><p>Really.</p><p>{long}</p>{links}<div>All rights reserved</div>",
+}
+
+
+def test_text_decides_in_many_layouts(spark):
+    head, long = "How cats sleep well", LONG.strip()
+    whole = f"{head} {long} Really. {long}"
+    special = {"a page builder": long, "an author below the heading": whole.replace(head, f"{head} By Ann")}
+    found = extracted(spark, *[page.format(links=LINKS, head=head, long=long) for page in LAYOUTS.values()])
+    assert dict(zip(LAYOUTS, found)) == {name: special.get(name, whole) for name in LAYOUTS}
+
+
+def test_no_pages(spark):
+    assert spark.createDataFrame([], "html string").select(main_text(F.col("html"))).collect() == []
+
+
 def test_odd_pages(spark):
     cut_short = "<article><p>One &amp two</p><p>thr&am"
     pages = [None, "", "<", "<p", "<article>" + "<b>x " * 50_000, cut_short, cut_short, "<script>never closed", "<article><p a='>b</p>"]
