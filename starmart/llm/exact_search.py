@@ -2,9 +2,13 @@
 
 Queries and candidates are dealt into blocks, and each pair of blocks is one task's work. There,
 candidates lie in columns, one row for each dimension. Scores are built up from a few dimensions
-at a time, for some queries together. What the remaining dimensions can still add is at most the
-product of both vectors' remaining lengths, so candidates that can't reach any of these queries'
-best scores drop out and the rest is packed together for the next dimensions. The result is exact.
+at a time. What the remaining dimensions can still add is at most the product of both vectors'
+remaining lengths, so a pair that can't reach the query's best scores drops out. While most pairs
+are left, some queries and candidates are multiplied together; then the remaining pairs are packed
+together and go on one by one. The result is exact.
+
+Dimensions that vary most come first. How much work that saves depends on the vectors: little if
+they point everywhere alike, most of it if they lie in clusters or few dimensions matter.
 
 Each pair of blocks returns at most the wanted number of candidates for each query, and the best
 of those are the result.
@@ -13,6 +17,7 @@ of those are the result.
 from __future__ import annotations
 
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,7 +29,11 @@ from starmart.llm.scratch import Scratch
 #: Rows of a block, about. They bound a task's memory, and larger blocks travel less often.
 QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 8192
 #: Dimensions, candidates and queries that one step multiplies. Best scores count from step to step.
-STEP_DIMENSIONS, STEP_CANDIDATES, STEP_QUERIES = 16, 1024, 64
+STEP_DIMENSIONS, STEP_CANDIDATES, STEP_QUERIES = 8, 2048, 64
+#: The first steps take few candidates, since nothing drops out before there are best scores.
+FIRST_CANDIDATES = 128
+#: Share of pairs from which on they go on one by one.
+PACKED_SHARE = 0.25
 
 
 def _remaining(vectors: np.ndarray, starts: list[int]) -> np.ndarray:
@@ -33,48 +42,84 @@ def _remaining(vectors: np.ndarray, starts: list[int]) -> np.ndarray:
     return np.sqrt(np.stack([squares[s:].sum(axis=0) for s in starts]))
 
 
-def best_in_block(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
+class Side(NamedTuple):
+    """Vectors as columns, and the lengths of what is left of them after each step."""
+
+    vectors: np.ndarray
+    left: np.ndarray
+
+    def part(self, some: slice) -> Side:
+        return Side(self.vectors[:, some], self.left[:, some])
+
+
+def reaching(queries: Side, candidates: Side, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Pairs of a query and a candidate whose score is at least the query's `least`.
+
+    Returns their query numbers, candidate numbers and scores, and how many products of two
+    components that took.
+    """
+    size, (n, m) = len(queries.vectors), (queries.vectors.shape[1], candidates.vectors.shape[1])
+    scores, work, start, step = np.zeros((n, m), queries.vectors.dtype), 0, 0, 0
+    # The margin covers rounding in the lengths.
+    reach = lambda so_far, a, b: so_far + a * b * (1 + 1e-9) + 1e-6
+    alive = np.ones((n, m), bool)
+    while start < size and np.count_nonzero(alive) > PACKED_SHARE * n * m:
+        part = slice(start, start + STEP_DIMENSIONS)
+        scores += queries.vectors[part].T @ candidates.vectors[part]
+        alive = reach(scores, queries.left[step][:, None], candidates.left[step]) >= least[:, None]
+        work += n * m * len(queries.vectors[part])
+        start, step = start + STEP_DIMENSIONS, step + 1
+    q, c = np.nonzero(alive)
+    packed = scores[q, c]
+    while start < size and len(q):
+        part = slice(start, start + STEP_DIMENSIONS)
+        packed = packed + np.einsum("ij,ij->j", queries.vectors[part][:, q], candidates.vectors[part][:, c])
+        work += len(q) * len(queries.vectors[part])
+        keep = reach(packed, queries.left[step][q], candidates.left[step][c]) >= least[q]
+        q, c, packed = q[keep], c[keep], packed[keep]
+        start, step = start + STEP_DIMENSIONS, step + 1
+    exact = packed >= least[q]
+    return q[exact], c[exact], packed[exact], work
+
+
+def best_in_block(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[list[tuple[int, np.ndarray, np.ndarray]], float]:
     """For each query its number, and the places and scores of its k best candidates.
 
     `queries` and `vectors` hold integers, a column for each vector. A query's own row is left
-    out. Smaller ids win ties.
+    out. Smaller ids win ties. Also returns the share of all products of components that it took.
     """
     if not len(query_rows) or not len(rows):
-        return []
+        return [], 0.0
     bound = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * max(len(vectors), 1)
     # Doubles hold these sums exactly, and are multiplied much faster.
     kind = np.float64 if bound < 2**53 else np.int64
+    squares = vectors.astype(np.float64) ** 2
     # Long vectors first: they tend to score high, which lets more of the others drop out.
-    order = np.lexsort((ids, -(vectors.astype(np.float64) ** 2).sum(axis=0)))
-    vectors, rows, ids = np.ascontiguousarray(vectors[:, order], kind), rows[order], ids[order]
-    queries = queries.astype(kind)
-    starts = list(range(0, len(vectors), STEP_DIMENSIONS)) or [0]
-    left_vectors, left_queries = _remaining(vectors, starts[1:] or [len(vectors)]), _remaining(queries, starts[1:] or [len(vectors)])
-    found = []
+    order, dimensions = np.lexsort((ids, -squares.sum(axis=0))), np.argsort(-squares.sum(axis=1), kind="stable")
+    rows, ids = rows[order], ids[order]
+    starts = list(range(STEP_DIMENSIONS, len(vectors), STEP_DIMENSIONS)) + [len(vectors)]
+    asking, asked = (Side(x, _remaining(x, starts)) for x in (np.ascontiguousarray(queries[dimensions], kind), np.ascontiguousarray(vectors[dimensions][:, order], kind)))
+    found, work = [], 0
     for first in range(0, len(query_rows), STEP_QUERIES):
-        some = slice(first, first + STEP_QUERIES)
-        count = len(query_rows[some])
-        best = [(np.zeros(0, np.int64), np.zeros(0, kind))] * count
-        least = np.full(count, -np.inf)
-        for at in range(0, len(rows), STEP_CANDIDATES):
-            alive = np.arange(at, min(at + STEP_CANDIDATES, len(rows)))
-            partial = np.zeros((count, len(alive)), kind)
-            for step, start in enumerate(starts):
-                part = slice(start, start + STEP_DIMENSIONS)
-                partial = partial + queries[part, some].T @ vectors[part, alive]
-                if step + 1 < len(starts):
-                    # The margin covers rounding in the lengths.
-                    reach = partial + np.outer(left_queries[step, some], left_vectors[step, alive]) * (1 + 1e-9) + 1e-6
-                    keep = (reach >= least[:, None]).any(axis=0)
-                    alive, partial = alive[keep], partial[:, keep]
-            for q in np.flatnonzero((partial >= least[:, None]).any(axis=1)):
-                near = (partial[q] >= least[q]) & (rows[alive] != query_rows[first + q])
-                places, scores = np.append(best[q][0], alive[near]), np.append(best[q][1], partial[q, near])
-                top = np.lexsort((ids[places], -scores))[:k]
-                best[q] = places[top], scores[top]
-                least[q] = scores[top[-1]] if len(top) == k else -np.inf
-        found += [(first + q, order[places], scores.astype(np.int64)) for q, (places, scores) in enumerate(best)]
-    return found
+        some = asking.part(slice(first, first + STEP_QUERIES))
+        own = query_rows[first : first + STEP_QUERIES]
+        least = np.full(len(own), -np.inf)
+        q, places, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, kind)
+        at, count = 0, FIRST_CANDIDATES
+        while at < len(rows):
+            new_q, new, new_scores, products = reaching(some, asked.part(slice(at, at + count)), least)
+            work += products
+            other = rows[at + new] != own[new_q]
+            q, places, scores = np.append(q, new_q[other]), np.append(places, at + new[other]), np.append(scores, new_scores[other])
+            best = np.lexsort((ids[places], -scores, q))
+            q, places, scores = q[best], places[best], scores[best]
+            rank = np.arange(len(q)) - np.searchsorted(q, q)
+            least[q[rank == k - 1]] = scores[rank == k - 1]
+            q, places, scores = q[rank < k], places[rank < k], scores[rank < k]
+            at, count = at + count, min(2 * count, STEP_CANDIDATES)
+        ends = np.searchsorted(q, np.arange(1, len(own)))
+        found += [(first + i, order[p], s.astype(np.int64)) for i, (p, s) in enumerate(zip(np.split(places, ends), np.split(scores, ends)))]
+    return found, work / max(len(query_rows) * len(rows) * len(vectors), 1)
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -101,7 +146,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, id_column: str = "vec_
         if len(queries) and len(candidates):
             ids = candidates["id"].astype("Int64")
             order = ids.fillna(np.iinfo(np.int64).max).to_numpy(np.int64)
-            found = best_in_block(np.stack(queries["vector"]).T, queries["row"].to_numpy(), np.stack(candidates["vector"]).T, candidates["row"].to_numpy(), order, k)
+            found, _ = best_in_block(np.stack(queries["vector"]).T, queries["row"].to_numpy(), np.stack(candidates["vector"]).T, candidates["row"].to_numpy(), order, k)
             parts = [pd.DataFrame({"query": queries["row"].iloc[q], "query_id": queries["id"].iloc[q], "vec_id": ids.iloc[best].array, "score": scores}) for q, best, scores in found]
         return pd.concat(parts) if parts else pd.DataFrame({"query": [], "query_id": [], "vec_id": [], "score": []}, dtype="int64")
 

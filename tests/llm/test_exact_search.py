@@ -39,14 +39,27 @@ def test_no_vectors(spark):
     assert nearest(empty, F.lit(True), 3).count() == 0
 
 
-def test_bounds_drop_no_result():
-    rng = np.random.default_rng(1)
-    vectors = rng.integers(-64, 64, (64, 4000)) * (rng.random(4000) < 0.3)
-    queries, rows = vectors[:, :20], np.arange(4000)
-    for q, best, scores in exact_search.best_in_block(queries, rows[:20], vectors, rows, rows, 10):
+def checked_share(vectors, count):
+    """The share of the work it took to find the ten best for the first vectors, after comparing them with all products."""
+    queries, rows = vectors[:, :count], np.arange(vectors.shape[1])
+    found, share = exact_search.best_in_block(queries, rows[:count], vectors, rows, rows, 10)
+    assert [q for q, _, _ in found] == list(range(count))
+    for q, best, scores in found:
         products = vectors.T @ queries[:, q]
         order = [i for i in np.lexsort((rows, -products)) if i != q][:10]
         assert best.tolist() == order and scores.tolist() == products[order].tolist()
+    return share
+
+
+def test_bounds_drop_no_result():
+    rng = np.random.default_rng(1)
+    assert checked_share(rng.integers(-64, 64, (64, 4000)) * (rng.random(4000) < 0.3), 20) <= 1
+
+
+def test_bounds_save_most_work_where_few_dimensions_matter():
+    rng = np.random.default_rng(2)
+    spread = np.where(np.arange(64) % 8 == 0, 60, 4)
+    assert checked_share(np.rint(rng.normal(size=(64, 20_000)) * spread[:, None]).astype(int), 100) < 0.35
 
 
 def test_stored_embeddings(spark, tiny):
