@@ -15,7 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schema as S
-from starmart.plans import checks, customers, erasure, forecast, incremental, marts, merges, pipeline, reports, star
+from starmart.functions import keys as K
+from starmart.plans import checks, customers, erasure, forecast, incremental, marts, merges, order_counts, pipeline, reports, star
 from starmart.sources.export_records import parse_export_records, well_formed
 from starmart.sources.inputs import read_export_records, read_manifest, read_staging
 from starmart.sources.slices import read_slices
@@ -382,3 +383,12 @@ def incremental_marts_refresh(spark: SparkSession, folder: str) -> DataFrame:
     batch = well_formed(parse_export_records(records))
     state.merge(records, batch)
     return state.merge(records, batch)
+
+
+def distinct_orders_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Different orders per month, quarter, year and in all: those of staging, with the export files merged in."""
+    counts = order_counts.OrderCounts(new_warehouse(spark, "distinct_orders_by_period"), "orders_by_month", ["year", "month"])
+    for batch in (read_staging(spark, folder), _new_batch(spark, folder)):
+        months = [K.year_of_key("date_key").alias("year"), K.month_of_key("date_key").alias("month")]
+        counts.add(star.fact_sales(batch).select(*months, "sale_id"))
+    return order_counts.orders_by_period(counts.bitmaps())
