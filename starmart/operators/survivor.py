@@ -16,6 +16,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.likely import mark_likely
+
 
 def preference(date_col: str = "sale_date", id_col: str = "id") -> list[Column]:
     """Struct fields that sort the preferred row first (ascending)."""
@@ -29,6 +31,13 @@ def preference(date_col: str = "sale_date", id_col: str = "id") -> list[Column]:
     ]
 
 
+def recency(date_col: str, id_col: str) -> Column:
+    """A long that is greater for a later date, then for a higher 32-bit id, with NULLs lowest."""
+    days = F.coalesce(F.unix_date(F.col(date_col)).cast("long"), F.lit(-(1 << 30)))
+    number = F.coalesce(F.col(id_col).cast("long") + F.lit((1 << 31) + 1), F.lit(0))
+    return days * F.lit(1 << 33) + number
+
+
 def survivors(
     rows: DataFrame,
     key: str,
@@ -50,8 +59,13 @@ def survivors(
         fields.append(F.col(src).alias(f"v{n}"))
     # The raw date and id come last: rows equal in every field before them are equal in these.
     fields += [F.col(date_col).alias("od"), F.col(id_col).alias("oi")]
+    # The latest date and id of each key are found from fixed-width values first, so that only rows
+    # that bear them, and few others, are sorted by key with all their attributes.
+    rows = rows.where(F.col(key).isNotNull())
+    latest = rows.groupBy(key).agg(F.max(recency(date_col, id_col)).alias("_latest"))
+    likely = mark_likely(rows, F.xxhash64(key, recency(date_col, id_col)), latest.select(F.xxhash64(key, "_latest")), "_likely")
     best = (
-        rows.where(F.col(key).isNotNull())
+        likely.where("_likely")
         .groupBy(F.col(key).alias(key_alias))
         .agg(F.min(F.struct(*fields)).alias("best"))
     )
