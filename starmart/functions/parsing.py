@@ -1,7 +1,7 @@
 """Strict typing of CSV text fields, as built-in column expressions.
 
-Each converter returns (value, ok): `value` is the typed value or NULL, `ok` is false when a
-non-NULL text does not fit the type. NULL text (an unquoted empty field) is always ok.
+Each converter returns the typed value, or NULL when the text does not fit the type. NULL text (an
+unquoted empty field) gives NULL too, and always fits.
 """
 
 from __future__ import annotations
@@ -16,58 +16,35 @@ INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$"
 # Dates: month first M/d/yyyy with optional leading zeros, or ISO yyyy-MM-dd.
 MDY_DATE_TEXT = r"^\s*([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s*$"
-ISO_DATE_TEXT = r"^\s*([0-9]{4})-([0-9]{2})-([0-9]{2})\s*$"
+ISO_DATE_TEXT = r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})\s*$"
 
 
-def _fits(text: Column, value: Column) -> Column:
-    return text.isNull() | value.isNotNull()
+def parse_int(text: Column) -> Column:
+    return F.regexp_extract(text, INTEGER_TEXT, 1).try_cast("int")
 
 
-def parse_int(text: Column) -> tuple[Column, Column]:
-    digits = F.regexp_extract(text, INTEGER_TEXT, 1)
-    value = F.when(digits != "", digits).try_cast("int")
-    return value, _fits(text, value)
-
-
-def parse_decimal(text: Column, dtype: T.DecimalType) -> tuple[Column, Column]:
+def parse_decimal(text: Column, dtype: T.DecimalType) -> Column:
     """Rounded half up to the type's scale; more integer digits than the type holds is an error."""
-    number = F.regexp_extract(text, DECIMAL_TEXT, 1)
-    value = F.when(number != "", number).try_cast(dtype)
-    return value, _fits(text, value)
+    return F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast(dtype)
 
 
-def parse_date(text: Column) -> tuple[Column, Column]:
+def parse_date(text: Column) -> Column:
     """M/d/yyyy or yyyy-MM-dd; impossible days or months (e.g. day-first dates) are errors."""
+    # Whatever the pattern's end leaves of a line break goes too.
+    from_mdy = F.regexp_replace(text, MDY_DATE_TEXT + "(?s:.*)", "$3-$1-$2")
+    return F.when(text.rlike(MDY_DATE_TEXT), from_mdy).otherwise(F.regexp_extract(text, ISO_DATE_TEXT, 1)).try_cast("date")
 
-    def iso(y: Column, m: Column, d: Column) -> Column:
-        return F.try_to_date(
-            F.format_string("%04d-%02d-%02d", y.try_cast("int"), m.try_cast("int"), d.try_cast("int")),
-            "yyyy-MM-dd",
-        )
-
-    mdy = iso(
-        F.regexp_extract(text, MDY_DATE_TEXT, 3),
-        F.regexp_extract(text, MDY_DATE_TEXT, 1),
-        F.regexp_extract(text, MDY_DATE_TEXT, 2),
-    )
-    ymd = iso(
-        F.regexp_extract(text, ISO_DATE_TEXT, 1),
-        F.regexp_extract(text, ISO_DATE_TEXT, 2),
-        F.regexp_extract(text, ISO_DATE_TEXT, 3),
-    )
-    value = (
-        F.when(text.rlike(MDY_DATE_TEXT), mdy).when(text.rlike(ISO_DATE_TEXT), ymd).otherwise(F.lit(None).cast("date"))
-    )
-    return value, _fits(text, value)
 
+def parse_fields(texts: Column, dtype: T.DataType) -> Column:
+    """The typed values of an array of texts, NULL for those that don't fit.
 
-def parse_field(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    if isinstance(dtype, T.StringType):
-        return text, F.lit(True)
+    One function serves all fields of a type: written out for each field, the conversions of a wide
+    record make a method too long for Java to compile.
+    """
     if isinstance(dtype, T.IntegerType):
-        return parse_int(text)
+        return F.transform(texts, parse_int)
     if isinstance(dtype, T.DecimalType):
-        return parse_decimal(text, dtype)
+        return F.transform(texts, lambda text: parse_decimal(text, dtype))
     if isinstance(dtype, T.DateType):
-        return parse_date(text)
+        return F.transform(texts, parse_date)
     raise TypeError(f"no text parser for {dtype}")

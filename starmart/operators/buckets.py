@@ -52,6 +52,12 @@ class BucketedTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """`rows` written beside the table and read back, for steps that need them more than once."""
+        path = f"{self.path}/inputs/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def _write(self, rows: DataFrame, version: int, buckets: int, touched: Sequence[int] | None = None) -> None:
         """Write `rows` as the new content of the touched buckets (of all, if None), then switch."""
         folder = f"version={uuid.uuid4().hex}"
@@ -74,6 +80,7 @@ class BucketedTable:
 
     def create(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table with `rows`. The number of buckets may grow, never shrink."""
+        rows = self.keep(rows)
         version, before = self._current()[:2] if path_exists(self.spark, f"{self.path}/index") else (0, 0)
         self._write(rows, version + 1, max(LEAST_BUCKETS, before, ceil(rows.count() / ROWS_PER_BUCKET)))
         return self.read()
@@ -101,7 +108,7 @@ class BucketedTable:
     def merge(self, touched_keys: DataFrame, replacement: DataFrame) -> DataFrame:
         """Replace the rows of `touched_keys` by `replacement` (rows for those keys only)."""
         version, buckets, folders, columns = self._current()
-        touched_keys = touched_keys.select(*self.keys).distinct()
+        touched_keys = self.keep(touched_keys.select(*self.keys).distinct())
         touched = self._touched(touched_keys, buckets)
         old = self._read({b: folders[b] for b in touched if b in folders}, columns).alias("o")
         cond = [F.col(f"o.{k}").eqNullSafe(F.col(f"t.{k}")) for k in self.keys]

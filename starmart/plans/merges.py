@@ -57,8 +57,10 @@ class NaturalKeyDimension:
 
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Insert new ids and re-pick the winner of ids already present; returns the dimension."""
-        # The batch is reduced to one winner per id before it meets the stored rows.
-        fresh = self._winners(batch)
+        # Batches often come straight from a parser, so they are read once. Each is reduced to one
+        # winner per id before it meets the stored rows.
+        batch = self.table.keep(batch.select(self.source, *self.attributes.values(), "sale_date", "id"))
+        fresh = self.table.keep(self._winners(batch))
         touched = fresh.select(self.key)
         stored = self.table.read_buckets(touched).join(touched, self.key, "left_semi")
         candidates = self._as_rows(stored).unionByName(self._as_rows(fresh))
@@ -85,7 +87,7 @@ class TupleDimension:
 
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Insert tuples not seen before; a key's tuple never changes, so nothing is updated."""
-        fresh = self._tuples(batch)
+        fresh = self.table.keep(self._tuples(batch))
         touched = fresh.select(self.key)
         stored = self.table.read_buckets(touched).join(touched, self.key, "left_semi")
         return self.table.merge(touched, stored.unionByName(fresh).distinct())

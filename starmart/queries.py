@@ -283,7 +283,7 @@ def scheduled_warehouse_refresh(spark: SparkSession, folder: str, database: str
     warehouse = Warehouse(spark, database)
     staging = read_staging(spark, folder)
     first = warehouse.replace(pipeline.warehouse_refresh(staging, warehouse), "first_refresh")
-    final = pipeline.warehouse_refresh(staging.unionByName(_new_batch(spark, folder)), warehouse)
+    final = pipeline.warehouse_refresh(staging.unionByName(_new_batch(spark, folder, warehouse)), warehouse)
     return first.withColumnRenamed("row_count", "first_rows").join(final.withColumnRenamed("row_count", "final_rows"), "table_name")
 
 
@@ -343,15 +343,19 @@ def fact_sales_append(spark: SparkSession, folder: str) -> DataFrame:
     return fact.read()
 
 
-def _new_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Well-formed staging rows of every export file: the batch the merge jobs take in."""
-    return well_formed(parse_export_records(read_export_records(spark, folder)))
+def _new_batch(spark: SparkSession, folder: str, warehouse: Warehouse) -> DataFrame:
+    """Well-formed staging rows of every export file: the batch the merge jobs take in.
+
+    They are parsed once and written to `warehouse`, since every job reads them several times.
+    """
+    return warehouse.replace(well_formed(parse_export_records(read_export_records(spark, folder))), "new_rows")
 
 
 def _dimension_upsert(spark: SparkSession, folder: str, dimension: str) -> DataFrame:
-    state = merges.NaturalKeyDimension(new_warehouse(spark, f"{dimension}_upsert"), dimension)
+    warehouse = new_warehouse(spark, f"{dimension}_upsert")
+    state = merges.NaturalKeyDimension(warehouse, dimension)
     state.build(read_staging(spark, folder))
-    batch = _new_batch(spark, folder)
+    batch = _new_batch(spark, folder, warehouse)
     state.upsert(batch)
     state.upsert(batch)
     return state.read()
@@ -387,8 +391,9 @@ def incremental_marts_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_orders_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Different orders per month, quarter, year and in all: those of staging, with the export files merged in."""
-    counts = order_counts.OrderCounts(new_warehouse(spark, "distinct_orders_by_period"), "orders_by_month", ["year", "month"])
-    for batch in (read_staging(spark, folder), _new_batch(spark, folder)):
+    warehouse = new_warehouse(spark, "distinct_orders_by_period")
+    counts = order_counts.OrderCounts(warehouse, "orders_by_month", ["year", "month"])
+    for batch in (read_staging(spark, folder), _new_batch(spark, folder, warehouse)):
         months = [K.year_of_key("date_key").alias("year"), K.month_of_key("date_key").alias("month")]
         counts.add(star.fact_sales(batch).select(*months, "sale_id"))
     return order_counts.orders_by_period(counts.bitmaps())

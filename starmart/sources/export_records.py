@@ -8,8 +8,8 @@ position to the 50 staging columns.
 Rules: double-quote quoting with doubled quotes inside; an unquoted empty field is NULL and a
 quoted empty field is ''; text is kept exactly. A record is malformed when it has other than
 50 fields, a quoted field that never closes, a line break outside quotes, or a value that does
-not fit its column's type. Parsing is a per-record projection of built-in expressions, so it runs
-in every task with no shuffle and no Python.
+not fit its column's type. Parsing is a per-record projection of built-in expressions, so it needs
+no Python, and it runs in all tasks however few files hold the records.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart import schema as S
-from starmart.functions.parsing import parse_field
+from starmart.functions.parsing import parse_fields
 
 FIELD_COUNT = len(S.STAGING.fields)
 
@@ -50,17 +51,30 @@ def parse_export_records(records: DataFrame, carried: Sequence[str] = ()) -> Dat
     Columns: file_name, record_no, record, the `carried` columns of `records`, the 50 staging
     columns, reason.
     """
-    data = records.where(F.col("record_no") != 1)
+    # Parsing takes far more time than reading, and a Parquet file may hold a million records in one
+    # piece, so records are dealt out first.
+    data = records.where(F.col("record_no") != 1).repartition("file_name", "record_no")
     fields = F.from_csv(F.col("record"), _TEXT_SCHEMA, CSV_OPTIONS)
     parsed = data.select(
         "file_name", "record_no", "record", *carried, F.regexp_replace("record", _QUOTED, "").alias("_bare"), fields.alias("_f")
     )
+    # Fields of one type are typed together, in one array for each type.
+    places: dict[T.DataType, list[int]] = {}
+    for i, f in enumerate(S.STAGING.fields):
+        places.setdefault(f.dataType, []).append(i)
+    del places[T.StringType()]
+    arrays = {dtype: f"_typed{n}" for n, dtype in enumerate(places)}
+    parsed = parsed.select("*", *[
+        parse_fields(F.array(*[F.col(f"_f.f{i}") for i in fields]), dtype).alias(arrays[dtype]) for dtype, fields in places.items()
+    ])
     field_count = F.length("_bare") - F.length(F.translate("_bare", ",", "")) + 1
     values, checks = [], []
     for i, f in enumerate(S.STAGING.fields):
-        value, ok = parse_field(F.col(f"_f.f{i}"), f.dataType)
+        value = text = F.col(f"_f.f{i}")
+        if f.dataType in places:
+            value = F.col(arrays[f.dataType])[places[f.dataType].index(i)]
+            checks.append(F.when(text.isNotNull() & value.isNull(), F.lit(f"invalid {f.dataType.simpleString()} in {f.name}")))
         values.append(value.alias(f.name))
-        checks.append(F.when(~ok, F.lit(f"invalid {f.dataType.simpleString()} in {f.name}")))
     reason = F.when(F.col("_bare").rlike(_UNCLOSED), F.lit("quoted field never closes")).when(
         F.contains("_bare", F.lit("\n")), F.lit("line break outside quotes")
     ).when(

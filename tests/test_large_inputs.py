@@ -31,3 +31,18 @@ def test_likely_rows_hold_every_match(spark):
 def test_only_latest_rows_are_sorted_by_key(spark, tiny):
     plan = plan_of(star.dim_product(read_staging(spark, tiny)))
     assert plan.index("SortAggregate") < plan.index("BroadcastHashJoin")
+
+
+@pytest.mark.parametrize("dimension", ["dim_product"])
+def test_merged_batch_is_read_once(spark, tiny, dimension):
+    staging, read = read_staging(spark, tiny), spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(number):
+        read.add(1)
+        return number
+
+    state = merges.NaturalKeyDimension(new_warehouse(spark, "read_once"), dimension)
+    state.build(staging.where("id % 2 = 0"))
+    state.upsert(staging.withColumn("id", counted("id")))
+    assert read.value == staging.count()
