@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from starmart.functions import keys as K
 from starmart.functions import measures as M
+from starmart.operators.likely import mark_likely
 from starmart.plans import star
 
 # HLL sketch size for distinct-count estimates: 2^14 buckets, about 0.8% relative standard
@@ -206,7 +207,7 @@ def duplicate_stage_rows(staging: DataFrame) -> DataFrame:
     row_hash = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
     # Most rows are unique; only those whose hash occurs again travel with all their columns.
     repeated = staging.groupBy(row_hash.alias("_hash")).agg(F.count("*").alias("_n")).where("_n > 1").select("_hash")
-    suspects = staging.withColumn("_hash", row_hash).join(repeated, "_hash", "left_semi")
+    suspects = mark_likely(staging, row_hash, repeated, "_suspect").where("_suspect")
     return suspects.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 

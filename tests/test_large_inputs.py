@@ -15,6 +15,14 @@ from starmart.sources.inputs import read_export_records, read_staging
 from starmart.streaming.monthly_sales import MonthlySalesStream, read_staging_stream
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Tables are never small enough for Spark to send them to all tasks by itself."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -28,6 +36,10 @@ def test_likely_rows_hold_every_match(spark):
     assert marked.where("likely AND coalesce(key % 50, 1) != 0").count() < 100
 
 
+def test_repeated_rows_are_found_without_moving_the_others(spark, tiny, no_small_tables):
+    assert "SortMergeJoin" not in plan_of(reports.duplicate_stage_rows(read_staging(spark, tiny)))
+
+
 def test_only_latest_rows_are_sorted_by_key(spark, tiny):
     plan = plan_of(star.dim_product(read_staging(spark, tiny)))
     assert plan.index("SortAggregate") < plan.index("BroadcastHashJoin")
