@@ -58,3 +58,12 @@ def test_merged_batch_is_read_once(spark, tiny, dimension):
     state.build(staging.where("id % 2 = 0"))
     state.upsert(staging.withColumn("id", counted("id")))
     assert read.value == staging.count()
+
+
+def test_records_of_one_file_are_parsed_in_many_tasks(spark, tiny):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parsed = parse_export_records(read_export_records(spark, tiny).coalesce(1))
+        assert parsed.select(F.spark_partition_id()).distinct().count() == 8
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
