@@ -45,7 +45,7 @@ def test_only_latest_rows_are_sorted_by_key(spark, tiny):
     assert plan.index("SortAggregate") < plan.index("BroadcastHashJoin")
 
 
-@pytest.mark.parametrize("dimension", ["dim_product", "dim_customer"])
+@pytest.mark.parametrize("dimension", ["dim_product", "dim_customer", "dim_seller"])
 def test_merged_batch_is_read_once(spark, tiny, dimension):
     staging, read = read_staging(spark, tiny), spark.sparkContext.accumulator(0)
 
