@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schema as S
+from starmart.operators.likely import mark_likely
 from starmart.plans import marts, star
 from starmart.plans.pipeline import STAGING
 from starmart.sources.warehouse import Warehouse
@@ -24,7 +25,11 @@ def without_lapsed_customers(staging: DataFrame, cutoff: dt.date) -> DataFrame:
     """
     known = staging.where("sale_customer_id IS NOT NULL")
     lapsed = known.groupBy("sale_customer_id").agg(F.max("sale_date").alias("_last")).where(F.col("_last") < F.lit(cutoff))
-    marked = staging.join(lapsed, "sale_customer_id", "left")
+    # Only the rows of lapsed customers, and few others, travel to the exact comparison.
+    customer = F.xxhash64("sale_customer_id")
+    likely = mark_likely(staging, customer, lapsed.select(customer), "_likely")
+    compared = likely.where("_likely").join(lapsed.hint("shuffle_hash"), "sale_customer_id", "left")
+    marked = compared.unionByName(likely.where("NOT _likely").withColumn("_last", F.lit(None).cast("date")))
     own_date = F.col("sale_customer_id").isNull() & F.coalesce(F.col("sale_date") < F.lit(cutoff), F.lit(False))
     erased = F.col("_last").isNotNull() | own_date
     personal = set(star.CUSTOMER_ATTRIBUTES.values())

@@ -40,6 +40,10 @@ def test_repeated_rows_are_found_without_moving_the_others(spark, tiny, no_small
     assert "SortMergeJoin" not in plan_of(reports.duplicate_stage_rows(read_staging(spark, tiny)))
 
 
+def test_erasure_does_not_sort_all_rows(spark, tiny, no_small_tables):
+    assert "SortMergeJoin" not in plan_of(erasure.without_lapsed_customers(read_staging(spark, tiny), dt.date(2024, 1, 1)))
+
+
 def test_only_latest_rows_are_sorted_by_key(spark, tiny):
     plan = plan_of(star.dim_product(read_staging(spark, tiny)))
     assert plan.index("SortAggregate") < plan.index("BroadcastHashJoin")
