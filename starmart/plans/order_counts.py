@@ -40,6 +40,7 @@ class OrderCounts:
         if not path_exists(self.table.spark, f"{self.table.path}/index"):
             self.table.create(fresh)
             return
+        fresh = self.table.keep(fresh)
         touched = fresh.select(*self.table.keys)
         stored = self.table.read_buckets(touched).withColumn("new", F.lit(False))
         both = stored.unionByName(fresh.withColumn("new", F.lit(True))).groupBy(*self.table.keys)
