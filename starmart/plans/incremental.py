@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -278,7 +279,11 @@ class IncrementalFact:
         )
 
         def load(bid: str, files: DataFrame) -> DataFrame:
-            parsed = parse_export_records(records.join(files, "file_name", "left_semi"))
+            parsed = parse_export_records(records.join(files, "file_name", "left_semi")).drop("record")
+            # Parsing is most of the work, and its result is needed for the rows and for the counts.
+            path = f"{self.table.warehouse.folder(self.table.name)}/parsed/{uuid.uuid4().hex}"
+            parsed.write.parquet(path)
+            parsed = self.spark.read.schema(parsed.schema).parquet(path)
             self.table.write_batch(star.fact_sales(parsed.where(F.col("reason").isNull())), bid)
             return parsed.groupBy("file_name").agg(
                 F.count_if(F.col("reason").isNull()).cast("long").alias("loaded"),
