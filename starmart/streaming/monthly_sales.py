@@ -31,11 +31,18 @@ from starmart.operators.buckets import checkpoint_root
 from starmart.plans import star
 
 
-def read_staging_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Staging rows as a stream of Parquet files landing under `path`, with the declared layout."""
+def read_staging_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Staging rows as a stream of Parquet files landing under `path`, with the declared layout.
+
+    Every micro-batch takes a fixed time, so where many files land, limit its bytes, not its files.
+    """
     reader = spark.readStream.schema(S.STAGING)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path)
 
 

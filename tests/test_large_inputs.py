@@ -71,3 +71,11 @@ def test_records_of_one_file_are_parsed_in_many_tasks(spark, tiny):
         assert parsed.select(F.spark_partition_id()).distinct().count() == 8
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_many_small_files_make_one_micro_batch(spark, tiny, scratch):
+    landing, checkpoints = f"{scratch}/small_files/landing", f"{scratch}/small_files/checkpoints"
+    read_staging(spark, tiny).repartition(12).write.parquet(landing)
+    job = MonthlySalesStream(spark, "small_files", f"{scratch}/small_files/mart", checkpoints)
+    job.run_available(read_staging_stream(spark, landing, max_bytes_per_trigger=1 << 29))
+    assert spark.read.text(f"{checkpoints}/totals/offsets").select("_metadata.file_name").distinct().count() == 1
