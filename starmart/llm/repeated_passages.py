@@ -20,7 +20,7 @@ from math import ceil
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.scratch import Scratch
@@ -209,21 +209,29 @@ def _hashed_runs(found: DataFrame, length: int, keep_first: bool, scratch: Scrat
 def repeated_spans(rows: DataFrame, length: int, keep_first: bool, scratch: Scratch) -> DataFrame:
     """`row` and `spans` (from `start` to before `end`) of the rows that hold repeated passages.
 
-    `rows` has `row` (long) and `text` (binary); it is read twice.
+    `rows` has `row` (long), as `monotonically_increasing_id` gives it, and `text` (binary); it is
+    read several times.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Starts are numbered in the order of reading, each task from a number of its own.
+        # Starts are numbered apart, each task from a number of its own.
         offset = TaskContext.get().partitionId() << 40
         for batch in batches:
             sizes = batch["text"].str.len().to_numpy()
-            first = pd.Series(offset + np.cumsum(sizes) - sizes, batch["row"])
+            first = pd.Series(batch["first"].to_numpy() if keep_first else offset + np.cumsum(sizes) - sizes, batch["row"])
             for part in stretches(zip(batch["row"], batch["text"]), length):
                 yield part.assign(at=first[part["row"]].to_numpy() + part["start"])
             offset += int(sizes.sum())
 
     texts = rows.where(F.octet_length("text") >= length).select("row", "text")
-    every = scratch.save(texts.mapInPandas(cut, f"seed long, body long, {_RUN}, at long"))
+    placed = texts
+    if keep_first:
+        # Rows are numbered in the order of the corpus, but may be stored in another.
+        part = F.shiftright("row", 33)
+        before = Window.partitionBy(part).orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+        first = F.shiftleft(part, 40) + F.coalesce(F.sum(F.octet_length("text").cast("long")).over(before), F.lit(0))
+        placed = texts.join(texts.select("row", first.alias("first")).hint("shuffle_hash"), "row")
+    every = scratch.save(placed.mapInPandas(cut, f"seed long, body long, {_RUN}, at long"))
     seeds = scratch.save(every.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"))
     shared = scratch.save(every.join(seeds, "seed"))
     bodies = scratch.save(shared.groupBy("seed", "body").agg(F.count("*").alias("copies"), F.min("at").alias("first"), F.min("starts").alias("starts")))
