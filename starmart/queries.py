@@ -343,11 +343,13 @@ def fact_sales_append(spark: SparkSession, folder: str) -> DataFrame:
     return fact.read()
 
 
-def _new_batch(spark: SparkSession, folder: str, warehouse: Warehouse) -> DataFrame:
+def _new_batch(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Well-formed staging rows of every export file: the batch the merge jobs take in.
 
-    They are parsed once and written to `warehouse`, since every job reads them several times.
+    They are parsed once and written to `warehouse`, or to one of their own, since every job reads them
+    several times.
     """
+    warehouse = warehouse or new_warehouse(spark, "new_batch")
     return warehouse.replace(well_formed(parse_export_records(read_export_records(spark, folder))), "new_rows")
 
 
