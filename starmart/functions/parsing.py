@@ -19,6 +19,11 @@ MDY_DATE_TEXT = r"^\s*([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s*$"
 ISO_DATE_TEXT = r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})\s*$"
 
 
+def count_of(character: str, text: Column) -> Column:
+    """How often an ASCII character occurs in `text`, told from bytes, which are not decoded."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character), F.lit("")))
+
+
 def parse_int(text: Column) -> Column:
     return F.regexp_extract(text, INTEGER_TEXT, 1).try_cast("int")
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.parsing import count_of
+
 
 def read_lines(spark: SparkSession, folder: str, named_by_folder: bool = False) -> DataFrame:
     """Lines of every file in `folder`: file_name, block, line_no, which grows along a block, and line."""
@@ -39,7 +41,7 @@ def read_csv_records(spark: SparkSession, folder: str, named_by_folder: bool = F
     """
     lines = read_lines(spark, folder, named_by_folder)
     place = Window.partitionBy("file_name", "block").orderBy("line_no")
-    quotes = F.length("line") - F.length(F.translate("line", '"', ""))
+    quotes = count_of('"', F.col("line"))
     before = F.coalesce(F.sum(quotes).over(place.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # Records start where the quotes before are even: those in the block, if it starts outside quotes, or else one more.
     counted = lines.withColumn("even", (before % 2 == 0).cast("long")).withColumn("quotes", quotes)

@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.parsing import count_of
 from starmart.operators.buckets import checkpoint_root
 from starmart.sources.csv_files import join_lines, read_lines
 from starmart.sources.export_records import FIELD_COUNT, parse_export_records
@@ -27,10 +28,6 @@ PIECE_LINES = 1 << 12
 _QUOTED = r'"[^"]*+(?:"|\z)'
 
 
-def _commas(text: Column) -> Column:
-    return F.length(text) - F.length(F.translate(text, ",", ""))
-
-
 def _along_file(lines: DataFrame, value: Column, name: str, latest: bool = False) -> DataFrame:
     """Adds the sum, or the latest non-NULL, of `value` over a file's lines up to each line.
 
@@ -50,15 +47,17 @@ def _along_file(lines: DataFrame, value: Column, name: str, latest: bool = False
 
 
 def _marked_lines(spark: SparkSession, folder: str, named_by_folder: bool) -> DataFrame:
-    """Lines with their separators, `odd` quotes, and `fits` for those that are a whole record."""
+    """Lines with their separators, `odd` quotes, the `span` they add up to, and `fits` for a whole record."""
     lines = read_lines(spark, folder, named_by_folder)
-    outside = _commas(F.regexp_replace("line", _QUOTED, ""))
-    quotes = F.length("line") - F.length(F.translate("line", '"', ""))
-    lines = lines.withColumn("odd", (quotes % 2).cast("long")).withColumn("outside", outside).withColumn("inside", _commas(F.col("line")) - outside)
+    outside = count_of(",", F.regexp_replace("line", _QUOTED, ""))
+    quotes = count_of('"', F.col("line"))
+    lines = lines.withColumn("odd", (quotes % 2).cast("long")).withColumn("outside", outside).withColumn("inside", count_of(",", F.col("line")) - outside)
+    # Counted before lines are parsed: both the counts and the lines would have to parse them.
+    lines = _along_file(lines, F.col("odd"), "span")
     # Number 1 would count as a header.
     records = lines.withColumns({"record_no": F.col("line_no") + 2, "record": join_lines(F.array("line"))})
     fits = (F.col("odd") == 0) & F.col("reason").isNull()
-    return parse_export_records(records, lines.columns[1:]).select(*lines.columns, fits.alias("fits"))
+    return parse_export_records(records, [c for c in lines.columns if c != "file_name"]).select(*lines.columns, fits.alias("fits"))
 
 
 def _records_over_lines(lines: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def read_damaged_csv_records(spark: SparkSession, folder: str, named_by_folder:
     written to the checkpoint folder, since they are needed several times.
     """
     path = f"{checkpoint_root(spark)}/csv-lines-{uuid.uuid4().hex}"
-    marked = _along_file(_marked_lines(spark, folder, named_by_folder), F.col("odd"), "span")
+    marked = _marked_lines(spark, folder, named_by_folder)
     marked.write.parquet(path)
     lines = spark.read.schema(marked.schema).parquet(path)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schema as S
-from starmart.functions.parsing import parse_fields
+from starmart.functions.parsing import count_of, parse_fields
 
 FIELD_COUNT = len(S.STAGING.fields)
 
@@ -41,10 +41,6 @@ _TEXT_SCHEMA = ", ".join(f"`f{i}` STRING" for i in range(FIELD_COUNT))
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
-# What is left of a quoted field that never closes, as in a record cut short inside it.
-_UNCLOSED = '(?:^|,)"'
-
-
 def parse_export_records(records: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Data records of every file, typed, with `reason` NULL for a well-formed record.
 
@@ -67,7 +63,7 @@ def parse_export_records(records: DataFrame, carried: Sequence[str] = ()) -> Dat
     parsed = parsed.select("*", *[
         parse_fields(F.array(*[F.col(f"_f.f{i}") for i in fields]), dtype).alias(arrays[dtype]) for dtype, fields in places.items()
     ])
-    field_count = F.length("_bare") - F.length(F.translate("_bare", ",", "")) + 1
+    field_count = count_of(",", F.col("_bare")) + 1
     values, checks = [], []
     for i, f in enumerate(S.STAGING.fields):
         value = text = F.col(f"_f.f{i}")
@@ -75,18 +71,22 @@ def parse_export_records(records: DataFrame, carried: Sequence[str] = ()) -> Dat
             value = F.col(arrays[f.dataType])[places[f.dataType].index(i)]
             checks.append(F.when(text.isNotNull() & value.isNull(), F.lit(f"invalid {f.dataType.simpleString()} in {f.name}")))
         values.append(value.alias(f.name))
-    reason = F.when(F.col("_bare").rlike(_UNCLOSED), F.lit("quoted field never closes")).when(
+    # What is left of a quoted field that never closes, as in a record cut short inside it.
+    unclosed = F.startswith("_bare", F.lit('"')) | F.contains("_bare", F.lit(',"'))
+    reason = F.when(unclosed, F.lit("quoted field never closes")).when(
         F.contains("_bare", F.lit("\n")), F.lit("line break outside quotes")
     ).when(
         field_count != FIELD_COUNT,
         F.concat(F.lit(f"expected {FIELD_COUNT} fields, found "), field_count.cast("string")),
     )
-    reason = F.coalesce(reason, *checks)
-    row = F.struct(F.col("file_name"), F.col("record_no"), F.col("record"), *carried, *values, reason.alias("reason"))
-    # The typed row leaves through a one-row generator. A later filter on its columns (such as
-    # "reason IS NULL") cannot be pushed below a generator, so it cannot inline the CSV parse
-    # into its condition once per field; each record is parsed exactly once.
-    return parsed.select(F.inline(F.array(row)))
+    parsed = parsed.withColumn("reason", F.coalesce(reason, *checks))
+    # The parsed record leaves through a one-row generator. A later filter (such as "reason IS NULL")
+    # cannot be pushed below a generator, so it cannot inline the CSV parse into its condition once
+    # per field; each record is parsed exactly once. Only then is it taken apart into its columns:
+    # put together from all of them, the row makes a method too long for Java to compile.
+    kept = ["file_name", "record_no", "record", *carried]
+    row = F.struct(*kept, "_f", *arrays.values(), "reason")
+    return parsed.select(F.inline(F.array(row))).select(*kept, *values, "reason")
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from starmart import schema as S
 from starmart.sources.csv_files import read_csv_records
-from starmart.sources.damaged_csv import read_damaged_csv_records
+from starmart.sources.damaged_csv import _marked_lines, read_damaged_csv_records
 from starmart.sources.export_records import parse_export_records, well_formed
 
 HEADER = ",".join(S.STAGING_COLUMNS)
@@ -59,3 +59,10 @@ def test_damage_is_bounded_in_files_of_many_blocks(spark, tmp_path):
         assert sorted(r.id for r in well_formed(parse_export_records(records)).select("id").collect()) == [i for i in range(2000) if i != quote_at]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_lines_are_parsed_once(spark, tmp_path):
+    write(tmp_path, a=[sale(1), sale(2)])
+    marked = _marked_lines(spark, str(tmp_path), False)
+    assert {"span", "fits"} <= set(marked.columns)
+    assert marked._jdf.queryExecution().optimizedPlan().toString().count("Generate inline") == 1

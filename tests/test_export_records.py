@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from starmart import schema as S
 from starmart.operators.buckets import BucketedTable
 from starmart.plans import incremental, pipeline
-from starmart.sources.export_records import parse_export_records
+from starmart.sources.export_records import parse_export_records, well_formed
 from starmart.sources.warehouse import Warehouse
 
 NAMES = S.STAGING.names
@@ -54,6 +56,18 @@ def export(spark, *records, name="f.csv"):
     return spark.createDataFrame([(name, i + 1, r) for i, r in enumerate(["header", *records])], S.EXPORT_RECORDS)
 
 
+def test_java_compiles_the_parsing_code(spark, capsys):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        well_formed(parse_export_records(export(spark, record(id="1")))).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # Java only ever interprets methods of more than 8000 bytes.
+    assert sizes and max(sizes) < 8000
+
+
 def test_strict_load_publishes_all_or_nothing(spark):
     warehouse = Warehouse(spark, "strict_load_test")
     pipeline.stage_load(export(spark, record(id="1"), record(id="2")), warehouse)
