@@ -38,6 +38,8 @@ class NaturalKeyDimension:
     def __init__(self, warehouse: Warehouse, dimension: str):
         self.dimension = dimension
         self.key, self.source, self.attributes = star.NATURAL_KEY_DIMENSIONS[dimension]
+        #: Columns of staging rows that the dimension is made from.
+        self.columns = [self.source, *self.attributes.values(), "sale_date", "id"]
         self.table = BucketedTable(warehouse.spark, f"{warehouse.folder(dimension)}/state", [self.key])
 
     def _winners(self, rows: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ class NaturalKeyDimension:
         """Insert new ids and re-pick the winner of ids already present; returns the dimension."""
         # Batches often come straight from a parser, so they are read once. Each is reduced to one
         # winner per id before it meets the stored rows.
-        batch = self.table.keep(batch.select(self.source, *self.attributes.values(), "sale_date", "id"))
+        batch = self.table.keep(batch.select(*self.columns))
         fresh = self.table.keep(self._winners(batch))
         touched = fresh.select(self.key)
         stored = self.table.read_buckets(touched).join(touched, self.key, "left_semi")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -343,21 +344,24 @@ def fact_sales_append(spark: SparkSession, folder: str) -> DataFrame:
     return fact.read()
 
 
-def _new_batch(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+def _new_batch(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, columns: Sequence[str] = S.STAGING_COLUMNS
+) -> DataFrame:
     """Well-formed staging rows of every export file: the batch the merge jobs take in.
 
     They are parsed once and written to `warehouse`, or to one of their own, since every job reads them
-    several times.
+    several times. A job that needs few of their columns names these.
     """
     warehouse = warehouse or new_warehouse(spark, "new_batch")
-    return warehouse.replace(well_formed(parse_export_records(read_export_records(spark, folder))), "new_rows")
+    rows = well_formed(parse_export_records(read_export_records(spark, folder)))
+    return warehouse.replace(rows.select(*columns), "new_rows")
 
 
 def _dimension_upsert(spark: SparkSession, folder: str, dimension: str) -> DataFrame:
     warehouse = new_warehouse(spark, f"{dimension}_upsert")
     state = merges.NaturalKeyDimension(warehouse, dimension)
     state.build(read_staging(spark, folder))
-    batch = _new_batch(spark, folder, warehouse)
+    batch = _new_batch(spark, folder, warehouse, state.columns)
     state.upsert(batch)
     state.upsert(batch)
     return state.read()

@@ -152,3 +152,12 @@ def test_merge_stopped_after_any_step_is_finished_by_the_next(spark, monkeypatch
     full = marts.build_marts(star.build_star(old.unionByName(new)))
     for name in S.MARTS:
         _same(state.read(name), full[name].select(*S.MARTS[name][0].names))
+
+
+@pytest.mark.parametrize("dimension", ["dim_customer"])
+def test_batch_of_a_dimension_holds_only_its_columns(spark, tiny, dimension):
+    warehouse = Q.new_warehouse(spark, f"{dimension}_columns")
+    state = merges.NaturalKeyDimension(warehouse, dimension)
+    batch = Q._new_batch(spark, tiny, warehouse, state.columns)
+    assert batch.columns == state.columns and len(batch.columns) < len(S.STAGING_COLUMNS)
+    assert batch.count() > 0
