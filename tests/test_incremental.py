@@ -154,7 +154,7 @@ def test_merge_stopped_after_any_step_is_finished_by_the_next(spark, monkeypatch
         _same(state.read(name), full[name].select(*S.MARTS[name][0].names))
 
 
-@pytest.mark.parametrize("dimension", ["dim_customer"])
+@pytest.mark.parametrize("dimension", ["dim_customer", "dim_seller"])
 def test_batch_of_a_dimension_holds_only_its_columns(spark, tiny, dimension):
     warehouse = Q.new_warehouse(spark, f"{dimension}_columns")
     state = merges.NaturalKeyDimension(warehouse, dimension)
