@@ -18,14 +18,17 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schema as S
 from starmart.functions import keys as K
 from starmart.operators.buckets import BucketedTable
+from starmart.operators.likely import mark_likely
+from starmart.operators.side_by_side import side_by_side
 from starmart.operators.survivor import survivors
 from starmart.plans import marts, star
 from starmart.plans.incremental import IncrementalFact
@@ -57,11 +60,12 @@ class NaturalKeyDimension:
     def build(self, staging: DataFrame) -> DataFrame:
         return self.table.create(self._winners(staging))
 
-    def upsert(self, batch: DataFrame) -> DataFrame:
+    def upsert(self, batch: DataFrame, stored: bool = False) -> DataFrame:
         """Insert new ids and re-pick the winner of ids already present; returns the dimension."""
-        # Batches often come straight from a parser, so they are read once. Each is reduced to one
-        # winner per id before it meets the stored rows.
-        batch = self.table.keep(batch.select(*self.columns))
+        # Batches often come straight from a parser, so they are read once, unless they are `stored`
+        # tables. Each is reduced to one winner per id before it meets the stored rows.
+        if not stored:
+            batch = self.table.keep(batch.select(*self.columns))
         fresh = self.table.keep(self._winners(batch))
         touched = fresh.select(self.key)
         stored = self.table.read_buckets(touched).join(touched, self.key, "left_semi")
@@ -87,7 +91,7 @@ class TupleDimension:
     def build(self, staging: DataFrame) -> DataFrame:
         return self.table.create(self._tuples(staging))
 
-    def upsert(self, batch: DataFrame) -> DataFrame:
+    def upsert(self, batch: DataFrame, stored: bool = False) -> DataFrame:
         """Insert tuples not seen before; a key's tuple never changes, so nothing is updated."""
         fresh = self.table.keep(self._tuples(batch))
         touched = fresh.select(self.key)
@@ -123,6 +127,17 @@ def _semi_join(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> Data
     return left.join(right, cond, "left_semi")
 
 
+def rows_of_groups(rows: DataFrame, groups: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """All `rows` of `groups`, and those of few others, told without moving any row.
+
+    `columns` gives each key column of `groups` as an expression over `rows`. Once the rows are
+    aggregated, a join with `groups` drops the others.
+    """
+    key_hash = lambda key: F.xxhash64(*key, *[c.isNull() for c in key])
+    wanted = groups.select(key_hash([F.col(c) for c in columns]).alias("_wanted"))
+    return mark_likely(rows, key_hash(list(columns.values())), wanted, "_likely").where("_likely").drop("_likely")
+
+
 def batch_id_of(records: DataFrame) -> str:
     """Repeatable id of the set of export files in `records`, whatever their order.
 
@@ -159,12 +174,9 @@ class IncrementalMarts:
 
     def build(self, staging: DataFrame) -> DataFrame:
         """Full build from a staging table: star tables, then all six marts."""
-        for state in self.dims.values():
-            state.build(staging)
-        self.fact.start(staging)
+        side_by_side([*[partial(state.build, staging) for state in self.dims.values()], partial(self.fact.start, staging)])
         built = marts.build_marts(self._star())
-        for name, table in self.marts.items():
-            table.create(built[name])
+        side_by_side([partial(table.create, built[name]) for name, table in self.marts.items()])
         return self.report()
 
     def was_merged(self, bid: str) -> bool:
@@ -210,8 +222,7 @@ class IncrementalMarts:
         batch.write.parquet(parsed)
         batch = self.spark.read.schema(batch.schema).parquet(parsed)
         before = self._prices_before(bid)
-        for state in self.dims.values():
-            state.upsert(batch)
+        side_by_side([partial(state.upsert, batch, stored=True) for state in self.dims.values()])
         after = self.dims["dim_product"].read().select("product_id", "price")
         repriced = after.join(before, "product_id", "left").where(~F.col("price").eqNullSafe(F.col("before")))
         batch_fact = star.fact_sales(batch)
@@ -219,6 +230,7 @@ class IncrementalMarts:
             F.col("product_id").isNotNull()
         )
         fact = self.fact.read()
+        sold = rows_of_groups(fact, repriced, {"product_id": F.col("product_id")}).select("product_id", "supplier_key").distinct()
         touched = {
             "mart_sales_by_products": batch_fact.select("product_id").unionByName(product_ids),
             "mart_sales_by_customers": batch_fact.select("customer_id").unionByName(
@@ -229,23 +241,21 @@ class IncrementalMarts:
             ),
             "mart_sales_by_stores": batch_fact.select("store_key"),
             "mart_sales_by_suppliers": batch_fact.select("supplier_key").unionByName(
-                _semi_join(fact, repriced, ["product_id"]).select("supplier_key")
+                _semi_join(sold, repriced, ["product_id"]).select("supplier_key")
             ),
         }
         touched["mart_product_quality"] = touched["mart_sales_by_products"]
         dims = {d: state.read() for d, state in self.dims.items()}
-        for name, table in self.marts.items():
-            keys = MART_KEYS[name]
-            groups = touched[name].distinct()
-            if name == "mart_sales_by_time":
-                scoped = fact.withColumn("year", K.year_of_key("date_key")).withColumn(
-                    "month", K.month_of_key("date_key")
-                )
-                scoped = _semi_join(scoped, groups, keys).drop("year", "month")
-            else:
-                scoped = _semi_join(fact, groups, keys)
+        date_parts = {"year": K.year_of_key("date_key"), "month": K.month_of_key("date_key")}
+
+        def recompute(name: str) -> None:
+            table, keys = self.marts[name], MART_KEYS[name]
+            groups = table.keep(touched[name].distinct())
+            scoped = rows_of_groups(fact, groups, {k: date_parts.get(k, F.col(k)) for k in keys})
             rows = marts.build_mart({**dims, "fact_sales": scoped}, name)
-            table.merge(groups, rows)
+            table.merge(groups, _semi_join(rows, groups, keys))
+
+        side_by_side([partial(recompute, name) for name in self.marts])
         self.spark.createDataFrame([(bid,)], "batch string").write.mode("append").parquet(self.log_path)
 
     def read(self, name: str) -> DataFrame:

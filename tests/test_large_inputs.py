@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.likely import mark_likely
+from starmart.operators.side_by_side import side_by_side
 from starmart.plans import erasure, merges, reports, star
 from starmart.queries import new_warehouse
 from starmart.sources.export_records import parse_export_records
@@ -79,3 +81,23 @@ def test_many_small_files_make_one_micro_batch(spark, tiny, scratch):
     job = MonthlySalesStream(spark, "small_files", f"{scratch}/small_files/mart", checkpoints)
     job.run_available(read_staging_stream(spark, landing, max_bytes_per_trigger=1 << 29))
     assert spark.read.text(f"{checkpoints}/totals/offsets").select("_metadata.file_name").distinct().count() == 1
+
+
+def test_rows_of_touched_groups_are_found_without_moving_the_others(spark, no_small_tables):
+    rows = spark.range(20_000).withColumn("key", F.when(F.col("id") % 7 != 0, F.col("id") % 5000))
+    groups = spark.createDataFrame([(None,), (50,), (4999,)], "key long")
+    found = merges.rows_of_groups(rows, groups, {"key": F.col("key")})
+    assert "SortMergeJoin" not in plan_of(found)
+    wanted = rows.where("key IS NULL OR key IN (50, 4999)")
+    assert wanted.exceptAll(found).isEmpty() and found.count() < wanted.count() + 100
+
+
+def test_independent_jobs_run_at_the_same_time():
+    both, done = threading.Barrier(2, timeout=30), []
+
+    def fail():
+        raise ValueError("made up for the test")
+
+    with pytest.raises(ValueError):
+        side_by_side([both.wait, fail, both.wait, lambda: done.append(1)])
+    assert done == [1] and not both.broken
