@@ -27,6 +27,8 @@ from starmart.sources.warehouse import path_exists
 BUCKET = "_bucket"
 # A merge reads and rewrites whole buckets, so they stay small as the table grows.
 LEAST_BUCKETS, ROWS_PER_BUCKET = 8, 1_000_000
+# Tasks that share the writing of a bucket: with one task each, few buckets leave most cores idle.
+WRITERS_PER_BUCKET = 8
 
 INDEX = "version long, buckets int, _bucket int, folder string, columns string"
 
@@ -63,7 +65,8 @@ class BucketedTable:
         folder = f"version={uuid.uuid4().hex}"
         target = f"{self.path}/data/{folder}"
         placed = rows.withColumn(BUCKET, bucket_of(self.keys, buckets))
-        placed.repartition(BUCKET).sortWithinPartitions(BUCKET, *self.keys).write.partitionBy(BUCKET).parquet(target)
+        writer = F.pmod(F.xxhash64(F.lit(BUCKET), *self.keys), F.lit(WRITERS_PER_BUCKET))
+        placed.repartition(BUCKET, writer).sortWithinPartitions(BUCKET, *self.keys).write.partitionBy(BUCKET).parquet(target)
         schema = T.StructType([*rows.schema.fields, T.StructField(BUCKET, T.IntegerType())])
         written = {r[BUCKET] for r in self.spark.read.schema(schema).parquet(target).select(BUCKET).distinct().collect()}
         current = range(buckets) if touched is None else touched

@@ -8,6 +8,7 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators.buckets import LEAST_BUCKETS, BucketedTable
 from starmart.operators.likely import mark_likely
 from starmart.operators.side_by_side import side_by_side
 from starmart.plans import erasure, merges, reports, star
@@ -83,6 +84,16 @@ def test_many_small_files_make_one_micro_batch(spark, tiny, scratch):
     assert spark.read.text(f"{checkpoints}/totals/offsets").select("_metadata.file_name").distinct().count() == 1
 
 
+def test_a_bucket_is_written_by_many_tasks(spark, scratch):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        table = BucketedTable(spark, f"{scratch}/many_writers", ["id"]).create(spark.range(20_000))
+        assert len(table.inputFiles()) > 3 * LEAST_BUCKETS
+        assert table.distinct().count() == table.count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_rows_of_touched_groups_are_found_without_moving_the_others(spark, no_small_tables):
     rows = spark.range(20_000).withColumn("key", F.when(F.col("id") % 7 != 0, F.col("id") % 5000))
     groups = spark.createDataFrame([(None,), (50,), (4999,)], "key long")
